@@ -120,3 +120,54 @@ def label_communities(spark: SparkSession, base_dir: str, rounds: int = 50) -> D
 
 def clustering_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return tr.average_clustering(tr.clustering_coefficients(edges(spark, base_dir)))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what several jobs return, over a view named
+# ``coauthor_lines``; tests compare the jobs with them.
+_CLEAN = r"""(SELECT line, CASE WHEN suffix(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END AS t
+  FROM coauthor_lines)"""
+_FIELDS = rf"""(SELECT line, t, regexp_split_to_array(regexp_replace(t, '^[ \t]+|[ \t]+$', '', 'g'), '[ \t]+') AS f
+  FROM {_CLEAN})"""
+_EDGES = rf"""(SELECT TRY_CAST(f[1] AS BIGINT) AS src, TRY_CAST(f[2] AS BIGINT) AS dst FROM {_FIELDS}
+  WHERE NOT starts_with(line, '#') AND NOT regexp_matches(t, '^[ \t]*$') AND len(f) >= 2
+    AND regexp_matches(f[1], '^-?[0-9]+$') AND regexp_matches(f[2], '^-?[0-9]+$')
+    AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL)"""
+_DEGREES = f"(SELECT id, count(*) AS degree FROM (SELECT src AS id FROM {_EDGES} UNION ALL SELECT dst FROM {_EDGES}) GROUP BY id)"
+
+EDGE_LIST_LOAD_SQL = f"SELECT src, dst FROM {_EDGES}"
+SCAN_LINES_SQL = "SELECT line FROM coauthor_lines WHERE NOT starts_with(line, '#')"
+DEGREE_HISTOGRAM_SQL = f"SELECT degree, count(*) AS n_vertices FROM {_DEGREES} GROUP BY degree ORDER BY degree"
+DEGREE_DISTRIBUTION_SQL = f"""
+SELECT degree, count(*) AS n_vertices, count(*) / (SELECT count(*) FROM {_DEGREES}) AS probability
+FROM {_DEGREES} GROUP BY degree ORDER BY degree
+"""
+DEGREE_BINS_SQL = f"""
+WITH d AS {_DEGREES}, s AS (SELECT min(degree) AS lo, max(degree) AS hi FROM d),
+b AS (SELECT CASE WHEN hi = lo THEN 0 ELSE least(floor((degree - lo) * 1000 / (hi - lo)), 999) END AS bin, lo, hi
+      FROM d, s)
+SELECT CAST(bin AS BIGINT) AS bin, count(*) AS n_vertices,
+       lo + bin * (hi - lo) / 1000.0 AS lower, lo + (bin + 1) * (hi - lo) / 1000.0 AS upper
+FROM b GROUP BY bin, lo, hi ORDER BY bin
+"""
+DEGREE_REPORT_SQL = f"""
+WITH e AS {_EDGES}, d AS {_DEGREES},
+o AS (SELECT src AS id, count(*) AS c FROM e GROUP BY src),
+i AS (SELECT dst AS id, count(*) AS c FROM e GROUP BY dst)
+SELECT (SELECT count(*) FROM e) AS n_edges, (SELECT count(*) FROM d) AS n_vertices,
+  (SELECT id FROM o ORDER BY c DESC, id LIMIT 1) AS max_out_id, (SELECT max(c) FROM o) AS max_out_degree,
+  (SELECT id FROM i ORDER BY c DESC, id LIMIT 1) AS max_in_id, (SELECT max(c) FROM i) AS max_in_degree,
+  (SELECT id FROM d ORDER BY degree DESC, id LIMIT 1) AS max_id, (SELECT max(degree) FROM d) AS max_degree,
+  (SELECT id FROM d ORDER BY degree, id LIMIT 1) AS min_id, (SELECT min(degree) FROM d) AS min_degree,
+  (SELECT count(*) FROM o WHERE c = 1) AS n_out_degree_1
+"""
+VIEWER_EXPORT_SQL = f"SELECT row_number() OVER (ORDER BY src, dst) - 1 AS edge_id, src, dst FROM {_EDGES}"
+_PAIRS = f"(SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM {_EDGES} WHERE src <> dst)"
+CLUSTERING_REPORT_SQL = f"""
+WITH p AS {_PAIRS},
+t AS (SELECT p.a AS x, p.b AS y, q.b AS z FROM p JOIN p q ON q.a = p.b JOIN p r ON r.a = p.a AND r.b = q.b),
+c AS (SELECT id, count(*) AS n FROM (SELECT x AS id FROM t UNION ALL SELECT y FROM t UNION ALL SELECT z FROM t) GROUP BY id),
+d AS (SELECT id, count(*) AS d FROM (SELECT a AS id FROM p UNION ALL SELECT b FROM p) GROUP BY id)
+SELECT count(*) AS n_defined, avg(2.0 * coalesce(c.n, 0) / (d.d * (d.d - 1))) AS average
+FROM d LEFT JOIN c ON c.id = d.id WHERE d.d >= 2
+"""

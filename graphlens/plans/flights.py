@@ -207,3 +207,82 @@ def duplicate_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_destinations(spark: SparkSession, base_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of the distinct destinations per departure airport."""
     return approx_distinct(flight_table(spark, base_dir), "dst", rsd=0.01, by=["src"])
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what several jobs return, over views named after
+# the tables; tests compare the jobs with them.
+_VERTICES = """(SELECT airport_id AS id, min(name) AS name FROM airport GROUP BY airport_id
+  UNION ALL
+  SELECT e.id, CAST(NULL AS VARCHAR) FROM (SELECT src AS id FROM flight UNION SELECT dst FROM flight) e
+  WHERE e.id NOT IN (SELECT airport_id FROM airport))"""
+_SIDE = """(SELECT airport_id AS id, city, code FROM (
+  SELECT *, row_number() OVER (PARTITION BY airport_id ORDER BY city NULLS FIRST, code NULLS FIRST) AS rn
+  FROM airport_info) WHERE rn = 1)"""
+
+GRAPH_BUILD_SQL = f"SELECT id, name FROM {_VERTICES}"
+TRIPLETS_SQL = f"""
+SELECT f.src, f.dst, f.flight_no, f.minutes, s.name AS src_name, d.name AS dst_name
+FROM flight f JOIN {_VERTICES} s ON s.id = f.src JOIN {_VERTICES} d ON d.id = f.dst
+"""
+TRIPLET_REPORT_SQL = f"""
+SELECT 'Departs from: ' || coalesce(s.name, 'null') || ' - Arrives at: ' || coalesce(d.name, 'null')
+       || ' - Flight Number: ' || f.flight_no AS line
+FROM flight f JOIN {_VERTICES} s ON s.id = f.src JOIN {_VERTICES} d ON d.id = f.dst
+"""
+NAME_CITY_SQL = f"""
+SELECT v.id, CASE WHEN i.id IS NOT NULL THEN v.name || ':' || i.city ELSE v.name END AS name
+FROM {_VERTICES} v LEFT JOIN {_SIDE} i ON i.id = v.id
+"""
+INFO_ATTACH_SQL = f"""
+SELECT v.id, v.name, CASE WHEN i.id IS NOT NULL THEN {{'city': i.city, 'code': i.code}} END AS info
+FROM {_VERTICES} v LEFT JOIN {_SIDE} i ON i.id = v.id
+"""
+INFO_DEFAULT_SQL = f"""
+SELECT v.id, v.name, CASE WHEN i.id IS NOT NULL THEN {{'city': i.city, 'code': i.code}}
+                          ELSE {{'city': 'NA', 'code': 'NA'}} END AS info
+FROM {_VERTICES} v LEFT JOIN {_SIDE} i ON i.id = v.id
+"""
+AIRPORT_RECORD_SQL = f"""
+SELECT v.id, v.name, CASE WHEN i.id IS NOT NULL THEN i.city ELSE '' END AS city,
+       CASE WHEN i.id IS NOT NULL THEN i.code ELSE '' END AS code
+FROM {_VERTICES} v LEFT JOIN {_SIDE} i ON i.id = v.id
+"""
+CITY_SENTENCE_SQL = f"SELECT v.id, v.name || ' is in ' || i.city AS text FROM {_VERTICES} v JOIN {_SIDE} i ON i.id = v.id"
+CITY_SENTENCE_ALL_SQL = f"""
+SELECT v.id, CASE WHEN i.id IS NOT NULL THEN v.name || ' is in ' || i.city
+                  ELSE v.name || ' is in an unknown city' END AS text
+FROM {_VERTICES} v LEFT JOIN {_SIDE} i ON i.id = v.id
+"""
+NAME_RESTORE_SQL = f"SELECT id, split_part(name, ':', 1) AS name FROM ({NAME_CITY_SQL})"
+IN_NEIGHBORS_SQL = "SELECT src FROM flight WHERE dst = 1"
+SHORT_FLIGHT_SUBGRAPH_SQL = "SELECT src, dst, flight_no, dep_ts, minutes FROM flight WHERE minutes <= 90"
+REVERSE_FLIGHTS_SQL = "SELECT dst AS src, src AS dst, flight_no, dep_ts, minutes FROM flight"
+BIDIRECT_FLIGHTS_SQL = f"SELECT src, dst, flight_no, dep_ts, minutes FROM flight UNION ALL {REVERSE_FLIGHTS_SQL}"
+EDGE_EXPORT_SQL = """
+SELECT src || '-' || dst || '-' || row_number() OVER (PARTITION BY src, dst ORDER BY dep_ts, flight_no, minutes)
+       AS edge_id, src AS source, dst AS target, true AS directed
+FROM flight
+"""
+ROUTE_COUNTS_SQL = f"""
+SELECT r.src, r.dst, r.n_flights, s.name AS src_name, d.name AS dst_name
+FROM (SELECT src, dst, count(*) AS n_flights FROM flight GROUP BY src, dst) r
+JOIN {_VERTICES} s ON s.id = r.src JOIN {_VERTICES} d ON d.id = r.dst
+"""
+DANGLING_AIRPORTS_SQL = """
+SELECT id, count(*) AS n_flights FROM (
+  SELECT src AS id FROM flight UNION ALL SELECT dst FROM flight WHERE dst <> src)
+WHERE id NOT IN (SELECT airport_id FROM airport) GROUP BY id
+"""
+DUPLICATE_IDS_SQL = """
+SELECT airport_id, count(*) AS n_rows, count(DISTINCT name) AS n_names FROM airport
+GROUP BY airport_id HAVING count(*) >= 2
+"""
+STREAM_AIRPORT_DEGREES_SQL = """
+SELECT id, sum(d) AS departures, sum(a) AS arrivals FROM (
+  SELECT src AS id, 1 AS d, 0 AS a FROM flight UNION ALL SELECT dst, 0, 1 FROM flight) GROUP BY id
+"""
+STREAM_DEDUP_SQL = "SELECT DISTINCT src, dst, flight_no, dep_ts, minutes FROM flight"
+STREAM_HOURLY_DEPARTURES_SQL = """
+SELECT src, date_trunc('hour', dep_ts) AS window_start, count(*) AS n_departures FROM flight GROUP BY 1, 2
+"""

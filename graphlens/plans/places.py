@@ -212,3 +212,128 @@ def vertex_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def graph_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return validate_place_tables(place_tables(spark, base_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what several jobs return, over views named after
+# the tables; tests compare the jobs with them.
+def _vertices_sql(levels: int) -> str:
+    loaded = ["SELECT metro_id AS id, 'metro' AS kind, name, population FROM metro",
+              "SELECT 1000000000000 + country_id, 'country', name, NULL FROM country"]
+    ends = ["SELECT metro_id AS id, 'metro' AS kind FROM metro_country WHERE metro_id IS NOT NULL AND country_id IS NOT NULL",
+            "SELECT 1000000000000 + country_id, 'country' FROM metro_country "
+            "WHERE metro_id IS NOT NULL AND country_id IS NOT NULL"]
+    if levels >= 3:
+        loaded.append("SELECT 2000000000000 + continent_id, 'continent', name, NULL FROM continent")
+        ends += ["SELECT 1000000000000 + country_id, 'country' FROM country_continent "
+                 "WHERE country_id IS NOT NULL AND continent_id IS NOT NULL",
+                 "SELECT 2000000000000 + continent_id, 'continent' FROM country_continent "
+                 "WHERE country_id IS NOT NULL AND continent_id IS NOT NULL"]
+    best = (f"(SELECT id, kind, name, population FROM (SELECT *, row_number() OVER (PARTITION BY id "
+            f"ORDER BY name NULLS FIRST, population NULLS FIRST) AS rn FROM ({' UNION ALL '.join(loaded)})) "
+            f"WHERE rn = 1)")
+    return (f"(SELECT * FROM {best} UNION ALL SELECT DISTINCT id, kind, CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT) "
+            f"FROM ({' UNION ALL '.join(ends)}) WHERE id NOT IN (SELECT id FROM {best}))")
+
+
+def _edges_sql(levels: int) -> str:
+    e = ("SELECT metro_id AS src, 1000000000000 + country_id AS dst, CAST(1 AS BIGINT) AS weight FROM metro_country "
+         "WHERE metro_id IS NOT NULL AND country_id IS NOT NULL")
+    if levels >= 3:
+        e += (" UNION ALL SELECT 1000000000000 + country_id, 2000000000000 + continent_id, 1 FROM country_continent "
+              "WHERE country_id IS NOT NULL AND continent_id IS NOT NULL")
+    return f"({e})"
+
+
+_V3, _E3, _V2, _E2 = _vertices_sql(3), _edges_sql(3), _vertices_sql(2), _edges_sql(2)
+_COUNTRY_DEGREES = f"""(SELECT d.id, d.degree FROM
+  (SELECT id, count(*) AS degree FROM (SELECT src AS id FROM {_E2} UNION ALL SELECT dst FROM {_E2}) GROUP BY id) d
+  JOIN {_V2} v ON v.id = d.id WHERE v.kind = 'country')"""
+_METROS = """(SELECT id, name, population FROM (SELECT metro_id AS id, name, population, row_number() OVER (
+  PARTITION BY metro_id ORDER BY name NULLS FIRST, population NULLS FIRST) AS rn FROM metro) WHERE rn = 1)"""
+
+GRAPH_BUILD_SQL = f"SELECT id, kind, name, population FROM {_V3}"
+COUNTRY_DEGREE_HISTOGRAM_SQL = f"SELECT degree, count(*) AS n_vertices FROM {_COUNTRY_DEGREES} GROUP BY degree ORDER BY degree"
+COUNTRY_DEGREE_DISTRIBUTION_SQL = f"""
+SELECT degree, count(*) AS n_vertices,
+       count(*) / (SELECT count(*) FROM {_V2} WHERE kind = 'country') AS probability
+FROM {_COUNTRY_DEGREES} GROUP BY degree ORDER BY degree
+"""
+METRO_VERTICES_AS_STORED_SQL = "SELECT metro_id AS id, 'metro' AS kind, name, population FROM metro"
+METRO_LINKS_SQL = ("SELECT metro_id AS src, 1000000000000 + country_id AS dst, CAST(1 AS BIGINT) AS weight "
+                   "FROM metro_country WHERE metro_id IS NOT NULL AND country_id IS NOT NULL")
+VERTEX_LOOKUP_SQL = f"SELECT * FROM {_V3} WHERE id = 1000000000008"
+LARGE_METROS_SQL = f"SELECT * FROM {_METROS} WHERE population >= 1000000"
+METROS_BY_POPULATION_SQL = f"""
+SELECT row_number() OVER (ORDER BY population DESC NULLS LAST, id) AS position, id, name, population FROM {_METROS}
+"""
+COUNT_VERTICES_BY_KIND_SQL = f"""
+SELECT k.kind, count(v.id) AS n_vertices FROM (VALUES ('metro'), ('country'), ('continent')) k(kind)
+LEFT JOIN {_V3} v ON v.kind = k.kind GROUP BY k.kind
+"""
+VERTEX_PREVIEW_SQL = f"SELECT * FROM {_V3} ORDER BY id LIMIT 5"
+CONTINENT_POPULATION_SQL = f"""
+WITH v AS {_V3}, e AS {_E3},
+mc AS (SELECT DISTINCT e.src AS metro, e.dst AS country FROM e JOIN v s ON s.id = e.src AND s.kind = 'metro'
+       JOIN v d ON d.id = e.dst AND d.kind = 'country'),
+cc AS (SELECT DISTINCT e.src AS country, e.dst AS continent FROM e JOIN v s ON s.id = e.src AND s.kind = 'country'
+       JOIN v d ON d.id = e.dst AND d.kind = 'continent'),
+r AS (SELECT DISTINCT cc.continent, mc.metro FROM mc JOIN cc ON cc.country = mc.country)
+SELECT c.id, c.name, count(r.metro) AS n_metros, coalesce(sum(m.population), 0) AS population
+FROM v c LEFT JOIN r ON r.continent = c.id LEFT JOIN v m ON m.id = r.metro
+WHERE c.kind = 'continent' GROUP BY c.id, c.name
+"""
+COUNTRY_METRO_COUNTS_SQL = f"""
+WITH v AS {_V3}, e AS {_E3}
+SELECT c.id, c.name,
+  (SELECT count(DISTINCT e.src) FROM e JOIN v m ON m.id = e.src AND m.kind = 'metro' WHERE e.dst = c.id) AS n_metros,
+  (SELECT min(e.dst) FROM e WHERE e.src = c.id) AS continent,
+  (SELECT name FROM v WHERE id = (SELECT min(e.dst) FROM e WHERE e.src = c.id)) AS continent_name
+FROM v c WHERE c.kind = 'country' ORDER BY n_metros DESC, c.id
+"""
+VERTEX_MERGE_SQL = GRAPH_BUILD_SQL
+GRAPH_VALIDATION_SQL = """
+SELECT * FROM (
+  SELECT 'continent' AS table_name, 'repeated_id' AS problem, count(*) - count(DISTINCT continent_id) AS n_rows FROM continent
+  UNION ALL SELECT 'country', 'repeated_id', count(*) - count(DISTINCT country_id) FROM country
+  UNION ALL SELECT 'metro', 'repeated_id', count(*) - count(DISTINCT metro_id) FROM metro
+  UNION ALL SELECT 'metro_country', 'null_end', count(*) FROM metro_country WHERE metro_id IS NULL OR country_id IS NULL
+  UNION ALL SELECT 'country_continent', 'null_end', count(*) FROM country_continent
+            WHERE country_id IS NULL OR continent_id IS NULL
+  UNION ALL SELECT 'metro_country', 'unknown_end', count(*) FROM metro_country
+            WHERE metro_id IS NOT NULL AND country_id IS NOT NULL
+              AND (metro_id NOT IN (SELECT metro_id FROM metro) OR country_id NOT IN (SELECT country_id FROM country))
+  UNION ALL SELECT 'country_continent', 'unknown_end', count(*) FROM country_continent
+            WHERE country_id IS NOT NULL AND continent_id IS NOT NULL
+              AND (country_id NOT IN (SELECT country_id FROM country)
+                   OR continent_id NOT IN (SELECT continent_id FROM continent))
+  UNION ALL SELECT 'continent', 'exact_repeat', count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM continent)) FROM continent
+  UNION ALL SELECT 'country', 'exact_repeat', count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM country)) FROM country
+  UNION ALL SELECT 'metro', 'exact_repeat', count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM metro)) FROM metro
+  UNION ALL SELECT 'metro_country', 'exact_repeat',
+            count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM metro_country)) FROM metro_country
+  UNION ALL SELECT 'country_continent', 'exact_repeat',
+            count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM country_continent)) FROM country_continent
+) WHERE n_rows > 0
+"""
+COMPONENTS_REPORT_SQL = f"""
+WITH RECURSIVE e AS {_E3}, v AS {_V3},
+u AS (SELECT src AS a, dst AS b FROM e UNION SELECT dst, src FROM e),
+r(id, label) AS (SELECT id, id FROM v UNION SELECT u.b, r.label FROM r JOIN u ON u.a = r.id)
+SELECT component, count(*) AS size FROM (SELECT id, min(label) AS component FROM r GROUP BY id)
+GROUP BY component ORDER BY size, component
+"""
+CLUSTERING_REPORT_SQL = f"""
+WITH p AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM {_E3} WHERE src <> dst),
+t AS (SELECT p.a AS x, p.b AS y, q.b AS z FROM p JOIN p q ON q.a = p.b JOIN p r ON r.a = p.a AND r.b = q.b),
+c AS (SELECT id, count(*) AS n FROM (SELECT x AS id FROM t UNION ALL SELECT y FROM t UNION ALL SELECT z FROM t) GROUP BY id),
+d AS (SELECT id, count(*) AS d FROM (SELECT a AS id FROM p UNION ALL SELECT b FROM p) GROUP BY id)
+SELECT count(*) AS n_defined, avg(2.0 * coalesce(c.n, 0) / (d.d * (d.d - 1))) AS average
+FROM d LEFT JOIN c ON c.id = d.id WHERE d.d >= 2
+"""
+VIEWER_EXPORT_SQL = f"""
+SELECT id, name AS label, kind AS ui_class,
+       CASE kind WHEN 'metro' THEN 'blue' WHEN 'country' THEN 'red' WHEN 'continent' THEN 'green' END AS fill_color,
+       CASE kind WHEN 'metro' THEN 5 WHEN 'country' THEN 10 WHEN 'continent' THEN 15 END AS size_px
+FROM {_V3}
+"""

@@ -203,3 +203,70 @@ def average_clustering(spark: SparkSession, base_dir: str) -> DataFrame:
 def triangles_with_degree(spark: SparkSession, base_dir: str) -> DataFrame:
     e = social_edges(spark, base_dir)
     return tr.triangle_count(e).join(dg.degrees(e), "id").select("id", "triangles", "degree")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what several jobs return, over a view named
+# ``social_edge``; tests compare the jobs with them.
+_ENDS = "(SELECT src AS id FROM social_edge UNION ALL SELECT dst AS id FROM social_edge)"
+_DEGREES = f"(SELECT id, count(*) AS degree FROM {_ENDS} GROUP BY id)"
+
+GRAPH_SIZE_SQL = f"""
+SELECT (SELECT count(*) FROM social_edge) AS n_edges,
+       (SELECT count(DISTINCT id) FROM {_ENDS}) AS n_vertices
+"""
+OUT_DEGREES_SQL = "SELECT src AS id, count(*) AS out_degree FROM social_edge GROUP BY src"
+IN_DEGREES_SQL = "SELECT dst AS id, count(*) AS in_degree FROM social_edge GROUP BY dst"
+DEGREES_SQL = f"SELECT id, degree FROM {_DEGREES}"
+MAX_DEGREE_VERTEX_SQL = f"""
+SELECT * FROM (SELECT 'out' AS measure, src AS id, count(*) AS degree FROM social_edge GROUP BY src
+               ORDER BY degree DESC, id LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'in', dst, count(*) AS degree FROM social_edge GROUP BY dst ORDER BY degree DESC, dst LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'total', id, degree FROM {_DEGREES} ORDER BY degree DESC, id LIMIT 1)
+"""
+MIN_DEGREE_VERTEX_SQL = f"SELECT id, degree FROM {_DEGREES} ORDER BY degree, id LIMIT 1"
+COUNT_LOW_DEGREE_SQL = """
+SELECT CAST(1 AS BIGINT) AS k, count(*) AS n_vertices
+FROM (SELECT src, count(*) AS d FROM social_edge GROUP BY src) WHERE d BETWEEN 1 AND 1
+"""
+DEGREE_HISTOGRAM_SQL = f"SELECT degree, count(*) AS n_vertices FROM {_DEGREES} GROUP BY degree ORDER BY degree"
+DEGREE_DISTRIBUTION_SQL = f"""
+SELECT degree, count(*) AS n_vertices, count(*) / (SELECT count(*) FROM {_DEGREES}) AS probability
+FROM {_DEGREES} GROUP BY degree ORDER BY degree
+"""
+DEGREE_BINS_SQL = f"""
+WITH d AS {_DEGREES}, s AS (SELECT min(degree) AS lo, max(degree) AS hi FROM d),
+b AS (SELECT CASE WHEN hi = lo THEN 0 ELSE least(floor((degree - lo) * 1000 / (hi - lo)), 999) END AS bin, lo, hi
+      FROM d, s)
+SELECT CAST(bin AS BIGINT) AS bin, count(*) AS n_vertices,
+       lo + bin * (hi - lo) / 1000.0 AS lower, lo + (bin + 1) * (hi - lo) / 1000.0 AS upper
+FROM b GROUP BY bin, lo, hi ORDER BY bin
+"""
+OUT_NEIGHBORS_SQL = "SELECT dst FROM social_edge WHERE src = 0"
+IN_NEIGHBORS_SQL = "SELECT src FROM social_edge WHERE dst = 0"
+NEIGHBOR_LABEL_VOTES_SQL = """
+SELECT id, label, count(*) AS votes FROM (
+  SELECT dst AS id, src AS label FROM social_edge UNION ALL SELECT src AS id, dst AS label FROM social_edge)
+GROUP BY id, label
+"""
+VIEWER_EXPORT_SQL = "SELECT row_number() OVER (ORDER BY src, dst) - 1 AS edge_id, src, dst FROM social_edge"
+_PAIRS = ("(SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM social_edge WHERE src <> dst)")
+_TRIANGLES = f"""(SELECT p.a AS x, p.b AS y, q.b AS z FROM {_PAIRS} p JOIN {_PAIRS} q ON q.a = p.b
+                  JOIN {_PAIRS} r ON r.a = p.a AND r.b = q.b)"""
+_TRIANGLE_COUNT = f"""(SELECT v.id, count(t.c) AS triangles
+   FROM (SELECT DISTINCT id FROM {_ENDS}) v
+   LEFT JOIN (SELECT x AS c FROM {_TRIANGLES} UNION ALL SELECT y FROM {_TRIANGLES} UNION ALL
+              SELECT z FROM {_TRIANGLES}) t ON t.c = v.id GROUP BY v.id)"""
+TRIANGLE_COUNT_SQL = f"SELECT id, triangles FROM {_TRIANGLE_COUNT}"
+APPROX_TRIANGLE_TOTAL_SQL = f"SELECT CAST(count(*) AS DOUBLE) AS estimate FROM {_TRIANGLES}"
+_SIMPLE_DEGREE = f"(SELECT id, count(*) AS d FROM (SELECT a AS id FROM {_PAIRS} UNION ALL SELECT b FROM {_PAIRS}) GROUP BY id)"
+CLUSTERING_COEFFICIENTS_SQL = f"""
+SELECT t.id, CASE WHEN coalesce(s.d, 0) >= 2 THEN 2.0 * t.triangles / (s.d * (s.d - 1)) END AS coefficient
+FROM {_TRIANGLE_COUNT} t LEFT JOIN {_SIMPLE_DEGREE} s ON s.id = t.id
+"""
+DEFINED_COEFFICIENTS_SQL = f"SELECT * FROM ({CLUSTERING_COEFFICIENTS_SQL}) WHERE coefficient IS NOT NULL"
+AVERAGE_CLUSTERING_SQL = f"SELECT count(coefficient) AS n_defined, avg(coefficient) AS average FROM ({CLUSTERING_COEFFICIENTS_SQL})"
+TRIANGLES_WITH_DEGREE_SQL = f"SELECT t.id, t.triangles, d.degree FROM {_TRIANGLE_COUNT} t JOIN {_DEGREES} d ON d.id = t.id"
+STREAM_DEGREES_SQL = DEGREES_SQL

@@ -44,6 +44,9 @@ def build_session(master: str = "local[*]", app_name: str = "graphlens",
 def work_root(spark: SparkSession) -> str:
     """The folder below ``spark.checkpoint.dir`` where this library writes."""
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        current = spark.sparkContext.getCheckpointDir()
+        root = current.rsplit("/", 1)[0] if current else None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage so "
