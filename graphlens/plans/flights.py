@@ -212,7 +212,8 @@ def approx_destinations(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL
 # Plain SQL statements of what several jobs return, over views named after
 # the tables; tests compare the jobs with them.
-_VERTICES = """(SELECT airport_id AS id, min(name) AS name FROM airport GROUP BY airport_id
+_VERTICES = """(SELECT id, name FROM (SELECT airport_id AS id, name, row_number() OVER (
+    PARTITION BY airport_id ORDER BY name NULLS FIRST) AS rn FROM airport) WHERE rn = 1
   UNION ALL
   SELECT e.id, CAST(NULL AS VARCHAR) FROM (SELECT src AS id FROM flight UNION SELECT dst FROM flight) e
   WHERE e.id NOT IN (SELECT airport_id FROM airport))"""
