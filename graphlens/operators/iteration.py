@@ -12,7 +12,7 @@ data).
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from graphlens.session import list_dirs, path_exists, remove_path, run_dir
 
@@ -49,12 +49,22 @@ class RoundStore:
     def load(self, r: int) -> DataFrame:
         return self.spark.read.parquet(self._round_path(r))
 
-    def save(self, r: int, df: DataFrame, keep: int = 2) -> DataFrame:
+    def save(self, r: int, df: DataFrame, keep: int = 2, metrics: dict | None = None) -> DataFrame:
         """Write round ``r`` and return it read back from storage.
 
-        Rounds this run wrote more than ``keep`` rounds ago are removed.
+        ``metrics`` maps names to aggregate Columns that are computed while
+        the round is written (no extra job); their values are left in
+        ``self.metrics``.  Rounds this run wrote more than ``keep`` rounds
+        ago are removed.
         """
-        df.write.mode("overwrite").parquet(self._round_path(r))
+        if metrics:
+            obs = Observation(f"round_{r}")
+            df = df.observe(obs, *[c.alias(k) for k, c in metrics.items()])
+            df.write.mode("overwrite").parquet(self._round_path(r))
+            self.metrics = obs.get
+        else:
+            df.write.mode("overwrite").parquet(self._round_path(r))
+            self.metrics = None
         self._written.append(r)
         for old in [w for w in self._written if w <= r - keep]:
             remove_path(self.spark, self._round_path(old))

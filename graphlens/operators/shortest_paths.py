@@ -64,6 +64,7 @@ def shortest_paths(edges: DataFrame, source: int, vertices: DataFrame | None = N
     vertices = endpoints(edges) if vertices is None else vertices.select("id")
     w = (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight")
     arcs = partitioned_arcs(store.save_table("arcs", edges.select("src", "dst", w)))
+    active = {"active": F.count_if("active")}
     latest = store.latest()
     if latest is None:
         r = 0
@@ -73,14 +74,17 @@ def shortest_paths(edges: DataFrame, source: int, vertices: DataFrame | None = N
             F.when(is_src, F.lit(0.0)).otherwise(F.lit(INFINITY)).alias("distance"),
             F.when(is_src, F.array(F.col("id"))).otherwise(F.array().cast("array<bigint>")).alias("path"),
             is_src.alias("active"))
-        state = store.save(0, init)
+        state = store.save(0, init, metrics=active)
+        n_active = store.metrics["active"]
     else:
         r, state = latest
-    while state.where("active").limit(1).count() > 0:
+        n_active = state.agg(active["active"]).first()[0]
+    while n_active > 0:
         if r >= max_rounds:
             raise RoundLimitExceeded(f"shortest paths did not settle in {max_rounds} rounds")
         r += 1
-        state = store.save(r, _step(arcs, state))
+        state = store.save(r, _step(arcs, state), metrics=active)
+        n_active = store.metrics["active"]
     arcs.unpersist()
     return state.select("id", "distance", "path")
 
