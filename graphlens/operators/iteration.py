@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from graphlens.session import list_dirs, path_exists, remove_path, run_dir
 
@@ -83,12 +85,54 @@ class RoundLimitExceeded(RuntimeError):
     """An iterative job hit its safety limit before converging."""
 
 
-def partitioned_arcs(arcs: DataFrame, key: str = "src") -> DataFrame:
-    """Hash-partition a loop-invariant edge table on its join key and keep it.
+class PartitionedArcs:
+    """A loop-invariant edge table, hash-partitioned on its join key and kept.
 
-    Joins in later rounds then shuffle only the (smaller) vertex state to
-    meet the edges where they already are.  Lost cached blocks are rebuilt
-    from the written table the frame was read from.
+    Joins in later rounds then shuffle only the (smaller) vertex state to meet
+    the edges where they already are.  Because a kept table is no longer a
+    shuffle that adaptive execution could split, heavy keys are salted here:
+    a key holding more than ``1 / (4 * partitions)`` of all edges (so there
+    are fewer than ``4 * partitions`` of them, a bounded table) has its edges
+    spread over ``salts`` sub-partitions, and only its state row is repeated
+    once per salt.  Lost cached blocks are rebuilt from the written table
+    the edges were read from.
     """
-    n = int(arcs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return arcs.repartition(n, key).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def __init__(self, arcs: DataFrame, key: str = "src", salts: int = 32):
+        spark = arcs.sparkSession
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.key = key
+        total = arcs.count()
+        threshold = max(total // (4 * n), 1)
+        # fewer than 4 * n keys can each hold more than total / (4 * n) edges
+        heavy_keys = [r[0] for r in arcs.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                      .where(F.col("_n") > threshold).select(key).collect()]
+        key_type = arcs.schema[key].dataType
+        heavy = spark.createDataFrame([(k,) for k in heavy_keys], T.StructType([T.StructField(key, key_type)]))
+        self.salts = max(1, min(salts, n))
+        self.heavy_salts = None
+        if heavy_keys and self.salts > 1:
+            self.heavy_salts = heavy.select(
+                key, F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))).alias("_salt"))
+        others = [c for c in arcs.columns if c != key and not isinstance(arcs.schema[c].dataType, T.NullType)]
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in others]), F.lit(self.salts)).cast("int") \
+            if others else F.lit(0)
+        flagged = arcs.join(F.broadcast(heavy.withColumn("_heavy", F.lit(True))), key, "left")
+        salted = flagged.select(*arcs.columns, F.when(F.col("_heavy"), salt).otherwise(F.lit(0)).alias("_salt"))
+        self.df = salted.repartition(n, key, "_salt").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def join(self, side: DataFrame) -> DataFrame:
+        """Inner join ``side`` (keyed by the same column) to the edges; ``_salt`` is dropped."""
+        if self.heavy_salts is None:
+            keyed = side.withColumn("_salt", F.lit(0))
+        else:
+            keyed = side.join(F.broadcast(self.heavy_salts), self.key, "left") \
+                .withColumn("_salt", F.coalesce(F.col("_salt"), F.lit(0)))
+        return self.df.join(keyed, [self.key, "_salt"]).drop("_salt")
+
+    def unpersist(self) -> None:
+        self.df.unpersist()
+
+
+def partitioned_arcs(arcs: DataFrame, key: str = "src") -> PartitionedArcs:
+    return PartitionedArcs(arcs, key)

@@ -32,7 +32,7 @@ def _better(d_new: Column, p_new: Column, d_old: Column, p_old: Column) -> Colum
 def _step(arcs: DataFrame, state: DataFrame) -> DataFrame:
     frontier = state.where("active").select(F.col("id").alias("src"), F.col("distance").alias("d"),
                                             F.col("path").alias("p"))
-    cand = (arcs.join(frontier, "src")
+    cand = (arcs.join(frontier)
             .where(~F.array_contains("p", F.col("dst")))
             .select(F.col("dst").alias("id"),
                     F.struct((F.col("d") + F.col("weight")).alias("distance"),
