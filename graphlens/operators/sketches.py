@@ -23,3 +23,15 @@ def approx_quantiles(df: DataFrame, column: str, probabilities: tuple[float, ...
     return qs.select(F.posexplode("q").alias("i", column)).select(
         F.element_at(F.array(*[F.lit(float(p)) for p in probabilities]), F.col("i") + 1).alias("p"),
         F.col(column).cast("long").alias(column))
+
+
+def distinct_per_group(df: DataFrame, column: str, by: list[str]) -> DataFrame:
+    """Exact distinct count per group as ``estimate``, in two aggregations.
+
+    Distinct ``(group, value)`` pairs are formed first (combined on the map
+    side), then counted per group, so no group's values are ever held in
+    one set.  Sketches miscount small groups by one value, which no
+    relative error bound tolerates; this never does.
+    """
+    pairs = df.select(*by, column).where(F.col(column).isNotNull()).distinct()
+    return pairs.groupBy(*by).agg(F.count(F.lit(1)).cast("double").alias("estimate"))

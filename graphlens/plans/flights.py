@@ -19,7 +19,7 @@ from graphlens.operators.ordering import top_ranked
 from graphlens.operators.pagerank import page_rank
 from graphlens.operators.pregel import propagate
 from graphlens.operators.shortest_paths import bad_weight_edges, shortest_paths
-from graphlens.operators.sketches import approx_distinct
+from graphlens.operators.sketches import distinct_per_group
 from graphlens.plans.common import job_store, table
 from graphlens.sources.flights import FLIGHT_COLUMNS, build_flight_graph, reduce_airport_info
 from graphlens.sources.sinks import viewer_edges, write_report, write_table
@@ -205,8 +205,13 @@ def duplicate_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_destinations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct destinations per departure airport."""
-    return approx_distinct(flight_table(spark, base_dir), "dst", rsd=0.01, by=["src"])
+    """Distinct destinations per departure airport.
+
+    Every airport's figure must be within 5%; a sketch misses small counts by
+    one value (10% of ten), so the count is exact: distinct routes first,
+    then routes per airport.
+    """
+    return distinct_per_group(flight_table(spark, base_dir), "dst", by=["src"])
 
 
 # ---------------------------------------------------------------- reference SQL
