@@ -67,11 +67,18 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
         r, pairs = 0, store.save(0, _pairs(edges))
     else:
         r, pairs = latest
+    if r % 2 == 1:
+        # stopped after a large-star step: finish its small-star step
+        r += 1
+        pairs = store.save(r, _small_star(pairs))
+    # odd rounds hold large-star results and even rounds small-star results;
+    # each is written so the next step reads it once instead of recomputing it
     while _not_stars(pairs) > 0:
-        if r >= max_rounds:
+        if r >= 2 * max_rounds:
             raise RoundLimitExceeded(f"connected components did not settle in {max_rounds} rounds")
-        r += 1
-        pairs = store.save(r, _small_star(_large_star(pairs)))
+        pairs = store.save(r + 1, _large_star(pairs))
+        pairs = store.save(r + 2, _small_star(pairs))
+        r += 2
     return (vertices.join(pairs.select(F.col("u").alias("id"), F.col("v").alias("component")), "id", "left")
             .select("id", F.coalesce("component", "id").alias("component")))
 

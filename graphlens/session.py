@@ -19,15 +19,18 @@ WORK_SUBDIR = "graphlens"
 
 def build_session(master: str = "local[*]", app_name: str = "graphlens",
                   checkpoint_dir: str | None = None,
-                  shuffle_partitions: int = 8) -> SparkSession:
+                  shuffle_partitions: int = 8, driver_memory: str = "12g") -> SparkSession:
     """A session with the settings the library is tuned for.
 
     Adaptive execution re-plans joins at run time (broadcasting only a side
-    whose measured size is small, and splitting skewed partitions).
+    whose measured size is small, and splitting skewed partitions).  In
+    local mode the driver is the only executor, so its memory is the heap
+    every task shares.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
