@@ -16,7 +16,8 @@ from graphlens.operators import triangles as tr
 from graphlens.operators.label_propagation import label_propagation
 from graphlens.operators.shortest_paths import shortest_paths
 from graphlens.plans.common import job_store, table
-from graphlens.sources.edge_list import EdgeListLoad, load_edge_list, scan_text_lines
+from graphlens.sources.edge_list import (EdgeListLoad, classify_lines, load_classified, load_edge_list,
+                                        scan_text_lines)
 from graphlens.sources.sinks import indexed_edges, viewer_nodes, write_table
 
 
@@ -33,10 +34,15 @@ def edges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def edge_list_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write edges, vertices, rejected lines and line counts; return the edges."""
+    """Write edges, vertices, rejected lines and line counts; return the edges.
+
+    The lines are classified once into a written table, and every output is
+    derived from it, so the raw text is read and parsed a single time.
+    """
     raw = lines(spark, base_dir)
-    load = load_edge_list(raw)
     store = job_store(spark, "coauthor_edge_list_load", [raw])
+    tagged = write_table(classify_lines(raw), store.path + "/classified")
+    load = load_classified(tagged)
     write_table(load.vertices, store.path + "/vertices")
     write_table(load.quarantine, store.path + "/quarantine")
     write_table(load.counts, store.path + "/line_counts")

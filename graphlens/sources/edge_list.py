@@ -76,7 +76,11 @@ def load_edge_list(lines: DataFrame, column: str = "line") -> EdgeListLoad:
     are the distinct endpoints; ``quarantine`` holds the invalid lines with
     their text; ``counts`` has one row per line kind.
     """
-    tagged = classify_lines(lines, column)
+    return load_classified(classify_lines(lines, column))
+
+
+def load_classified(tagged: DataFrame) -> EdgeListLoad:
+    """``load_edge_list`` from lines already tagged by ``classify_lines``."""
     edges = tagged.where(F.col("kind") == "valid").select("src", "dst")
     quarantine = tagged.where(F.col("kind") == "invalid").select("line")
     counts = tagged.groupBy("kind").agg(F.count(F.lit(1)).alias("n_lines"))
