@@ -57,20 +57,20 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/") + "/" + WORK_SUBDIR
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
@@ -78,13 +78,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a folder; callers only pass folders they wrote in this run."""
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     out = fs.create(hpath, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
@@ -95,7 +95,7 @@ def input_signature(spark: SparkSession, frames: list[DataFrame]) -> list[list]:
     sig = []
     for df in frames:
         for f in sorted(df.inputFiles()):
-            fs, hpath = _hadoop_fs(spark, f)
+            fs, hpath = hadoop_fs(spark, f)
             st = fs.getFileStatus(hpath)
             sig.append([f, int(st.getLen()), int(st.getModificationTime())])
     return sig

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphlens.session import _hadoop_fs, list_dirs, path_exists
+from graphlens.session import hadoop_fs, list_dirs, path_exists
 
 _BATCH = "batch="
 
@@ -19,7 +19,7 @@ def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int =
     ``with_position`` adds ``_file`` and ``_row`` (the row's index within its
     file), which fix the arrival order inside a file.
     """
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
     if fs.getFileStatus(hpath).isFile():
         source = hpath.getParent().toString()

@@ -5,11 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
 
-from graphlens.plans import coauthor, flights, places, propagation, social, streams
+from graphlens.plans import coauthor, flights, propagation, social, streams
 from tests import bruteforce as bf
 from tests.compare import duck
 
