@@ -11,6 +11,8 @@ data).
 
 from __future__ import annotations
 
+import re
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +75,14 @@ class RoundStore:
             self._written.remove(old)
         return self.load(r)
 
+    def stable_input(self, name: str, df: DataFrame) -> DataFrame:
+        """A loop input that later rounds can recompute identically.
+
+        Frames read straight from files are used as they are; anything
+        computed (parsed, joined, aggregated) is written once and read back.
+        """
+        return df if reads_files_directly(df) else self.save_table(name, df)
+
     def save_table(self, name: str, df: DataFrame) -> DataFrame:
         """Write a named side table of the job once and read it back."""
         path = f"{self.path}/{name}"
@@ -81,6 +91,17 @@ class RoundStore:
         return self.spark.read.parquet(path)
 
 
+def reads_files_directly(df: DataFrame) -> bool:
+    """True when the plan only projects, filters and unions file scans.
+
+    Such a frame is already backed by reliable storage and recomputes
+    cheaply and identically, so it needs no written copy.
+    """
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    nodes = {m.group(0) for m in (re.search(r"[A-Za-z]+", line) for line in plan.splitlines()) if m}
+    return nodes <= {"Project", "Filter", "Union", "Relation"} and "Relation" in nodes
+
+
 class RoundLimitExceeded(RuntimeError):
     """An iterative job hit its safety limit before converging."""
 

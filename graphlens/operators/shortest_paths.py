@@ -63,7 +63,7 @@ def shortest_paths(edges: DataFrame, source: int, vertices: DataFrame | None = N
     store = store or RoundStore(spark, job="shortest_paths")
     vertices = endpoints(edges) if vertices is None else vertices.select("id")
     w = (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight")
-    arcs = partitioned_arcs(store.save_table("arcs", edges.select("src", "dst", w)))
+    arcs = partitioned_arcs(store.stable_input("arcs", edges.select("src", "dst", w)))
     active = {"active": F.count_if("active")}
     latest = store.latest()
     if latest is None:
