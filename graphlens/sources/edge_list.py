@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from graphlens.functions.ids import strip_one_cr
 from graphlens.graph import endpoints
 
-# A decimal integer with an optional leading minus sign.
-_INT_PATTERN = r"^-?[0-9]+$"
+# A data line: optional blanks, two decimal integers (optional leading minus)
+# separated by blanks, then nothing or blanks and further fields.  \z is the
+# absolute end; Java's $ would also match before a final carriage return.
+_PAIR_PATTERN = r"^[ \t]*(-?[0-9]+)[ \t]+(-?[0-9]+)(?:[ \t].*)?\z"
+_BLANK_PATTERN = r"^[ \t]*\z"
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -35,25 +38,21 @@ def classify_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     Adds ``kind``, ``src`` and ``dst``.  One trailing carriage return is
     dropped first.  A data line is trimmed of spaces and tabs and split on
     runs of them; it is valid when its first two fields are decimal integers
-    that fit a signed 64-bit value (further fields are ignored).
+    that fit a signed 64-bit value (further fields are ignored).  One
+    anchored pattern both checks and extracts the two fields, so the work per
+    line stays small even where the optimizer repeats the expression.
     """
     text = strip_one_cr(F.col(column))
-    trimmed = F.regexp_replace(text, r"^[ \t]+|[ \t]+$", "")
-    fields = F.split(trimmed, r"[ \t]+")
-    staged = lines.select(
-        F.col(column).alias("line"),
-        text.alias("_text"),
-        F.when(F.size(fields) >= 2, fields.getItem(0)).alias("_f1"),
-        F.when(F.size(fields) >= 2, fields.getItem(1)).alias("_f2"),
-    )
+    staged = lines.select(F.col(column).alias("line"), text.alias("_text"))
+    pair = F.col("_text").rlike(_PAIR_PATTERN)
     parsed = staged.select(
         "line", "_text",
-        F.when(F.col("_f1").rlike(_INT_PATTERN), F.expr("try_cast(_f1 as bigint)")).alias("src"),
-        F.when(F.col("_f2").rlike(_INT_PATTERN), F.expr("try_cast(_f2 as bigint)")).alias("dst"),
+        F.when(pair, F.regexp_extract("_text", _PAIR_PATTERN, 1).try_cast("bigint")).alias("src"),
+        F.when(pair, F.regexp_extract("_text", _PAIR_PATTERN, 2).try_cast("bigint")).alias("dst"),
     )
     kind = (
         F.when(F.col("line").startswith("#"), F.lit("comment"))
-        .when(F.col("_text").rlike(r"^[ \t]*$"), F.lit("blank"))
+        .when(F.col("_text").rlike(_BLANK_PATTERN), F.lit("blank"))
         .when(F.col("src").isNotNull() & F.col("dst").isNotNull(), F.lit("valid"))
         .otherwise(F.lit("invalid"))
     )

@@ -31,6 +31,7 @@ LINES = [
     "-4 0",
     "+5 6",
     "7 7",
+    "1 2\r\r",
 ]
 
 
@@ -40,7 +41,7 @@ def test_edge_list_kinds_and_edges(spark):
     assert sorted(map(tuple, load.edges.collect())) == sorted(
         [(1, 2), (1, 2), (3, 4), (5, 6), (-4, 0), (7, 7)])
     counts = {r.kind: r.n_lines for r in load.counts.collect()}
-    assert counts == {"comment": 1, "valid": 6, "blank": 3, "invalid": 7}
+    assert counts == {"comment": 1, "valid": 6, "blank": 3, "invalid": 8}
     assert sorted(r.id for r in load.vertices.collect()) == [-4, 0, 1, 2, 3, 4, 5, 6, 7]
     assert " # not a comment: leading blank" in {r.line for r in load.quarantine.collect()}
     scanned = [r.line for r in scan_text_lines(lines).collect()]
