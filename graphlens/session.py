@@ -8,8 +8,10 @@ resume from it.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
+import pathlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,19 +103,31 @@ def input_signature(spark: SparkSession, frames: list[DataFrame]) -> list[list]:
     return sig
 
 
+@functools.lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """Hash of this library's source, so results of other code are never resumed."""
+    root = pathlib.Path(__file__).resolve().parent
+    digest = hashlib.sha256()
+    for f in sorted(root.rglob("*.py")):
+        digest.update(f.relative_to(root).as_posix().encode("utf-8"))
+        digest.update(f.read_bytes())
+    return digest.hexdigest()[:16]
+
+
 def run_dir(spark: SparkSession, job: str, inputs: list[DataFrame] | None = None,
             params: dict | None = None) -> str:
     """A folder for one job on one input, stable across reruns.
 
-    The name hashes the job, its parameters and the files it reads (with size
-    and modification time), so a rerun on unchanged input finds the rounds of
-    the previous run and resumes, while changed input gets a new folder.
+    The name hashes the job, its parameters, the files it reads (with size
+    and modification time) and the library's own source, so a rerun on
+    unchanged input with unchanged code finds the rounds of the previous run
+    and resumes, while changed input or code gets a new folder.
     Without inputs the folder is unique to this call.
     """
     if inputs is None:
         key = uuid.uuid4().hex
     else:
-        payload = json.dumps([job, params or {}, input_signature(spark, inputs)],
+        payload = json.dumps([job, params or {}, input_signature(spark, inputs), code_fingerprint()],
                              sort_keys=True, default=str)
         key = hashlib.sha256(payload.encode("utf-8")).hexdigest()[:20]
     return f"{work_root(spark)}/{job}/{key}"
