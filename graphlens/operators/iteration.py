@@ -91,6 +91,12 @@ class RoundStore:
         return self.spark.read.parquet(path)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate table and return it read back, cutting its lineage."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def reads_files_directly(df: DataFrame) -> bool:
     """True when the plan only projects, filters and unions file scans.
 
