@@ -88,9 +88,8 @@ def degree_bins(deg: DataFrame, bins: int, column: str = "degree") -> DataFrame:
     and closed on the left, the last bin also on the right; every value falls
     in bin 0 when ``hi = lo``.  Integer arithmetic keeps the bin exact.
     """
-    stats = deg.agg(F.min(column).alias("lo"), F.max(column).alias("hi"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
+    bounds = deg.agg(F.struct(F.min(column).alias("lo"), F.max(column).alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     d = F.col(column).cast("long")
     width = hi - lo
     b = F.when(width == 0, F.lit(0)).otherwise(

@@ -54,27 +54,31 @@ def scan_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def degree_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row: size, degree extremes (ties to the smallest id) and out-degree-one count."""
+    """One row: size, degree extremes (ties to the smallest id) and out-degree-one count.
+
+    The out-, in- and total degree tables are tagged and unioned, and every
+    figure is a conditional aggregate over that union: one job, one pass.
+    """
     e = edges(spark, base_dir)
-    out_d = dg.out_degrees(e)
-    in_d = dg.in_degrees(e)
-    deg = dg.degrees(e)
-
-    def top(df, col, highest=True):
-        return dg.extreme_vertex(df, col, highest).select("id", col)
-
-    mo, mi, mx, mn = top(out_d, "out_degree"), top(in_d, "in_degree"), top(deg, "degree"), top(deg, "degree", False)
-    n_edges = dg.num_edges(e).select("n_edges").scalar()
-    n_vertices = deg.agg(F.count(F.lit(1))).scalar()
-    n_out_1 = out_d.agg(F.count_if(F.col("out_degree") == 1)).scalar()
-    base = e.sparkSession.range(1).select(
-        n_edges.cast("long").alias("n_edges"), n_vertices.cast("long").alias("n_vertices"),
-        mo.select("id").scalar().alias("max_out_id"), mo.select("out_degree").scalar().alias("max_out_degree"),
-        mi.select("id").scalar().alias("max_in_id"), mi.select("in_degree").scalar().alias("max_in_degree"),
-        mx.select("id").scalar().alias("max_id"), mx.select("degree").scalar().alias("max_degree"),
-        mn.select("id").scalar().alias("min_id"), mn.select("degree").scalar().alias("min_degree"),
-        n_out_1.cast("long").alias("n_out_degree_1"))
-    return base
+    tagged = (dg.out_degrees(e).select(F.lit("out").alias("k"), "id", F.col("out_degree").alias("v"))
+              .unionByName(dg.in_degrees(e).select(F.lit("in").alias("k"), "id", F.col("in_degree").alias("v")))
+              .unionByName(dg.degrees(e).select(F.lit("total").alias("k"), "id", F.col("degree").alias("v"))))
+
+    def top(kind: str, highest: bool = True):
+        rank = F.struct(F.col("v") if highest else -F.col("v"), -F.col("id"))
+        mine = F.col("k") == kind
+        return (F.max_by(F.when(mine, F.col("id")), F.when(mine, rank)),
+                (F.max if highest else F.min)(F.when(mine, F.col("v"))))
+
+    mo, mi, mx, mn = top("out"), top("in"), top("total"), top("total", False)
+    return tagged.agg(
+        F.coalesce(F.sum(F.when(F.col("k") == "out", F.col("v"))), F.lit(0)).cast("long").alias("n_edges"),
+        F.count_if(F.col("k") == "total").cast("long").alias("n_vertices"),
+        mo[0].alias("max_out_id"), mo[1].alias("max_out_degree"),
+        mi[0].alias("max_in_id"), mi[1].alias("max_in_degree"),
+        mx[0].alias("max_id"), mx[1].alias("max_degree"),
+        mn[0].alias("min_id"), mn[1].alias("min_degree"),
+        F.count_if((F.col("k") == "out") & (F.col("v") == 1)).cast("long").alias("n_out_degree_1"))
 
 
 def degree_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
