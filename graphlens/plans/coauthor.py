@@ -119,7 +119,8 @@ def viewer_export(spark: SparkSession, base_dir: str) -> DataFrame:
     load = load_edge_list(raw)
     store = job_store(spark, "coauthor_viewer_export", [raw])
     write_table(viewer_nodes(load.vertices), store.path + "/nodes")
-    return write_table(indexed_edges(load.edges, [F.col("src"), F.col("dst")]), store.path + "/edges")
+    numbered = indexed_edges(load.edges, [F.col("src"), F.col("dst")], path=store.path + "/numbering")
+    return write_table(numbered, store.path + "/edges")
 
 
 def label_communities(spark: SparkSession, base_dir: str, rounds: int = 50) -> DataFrame:

@@ -176,7 +176,8 @@ def bidirect_flights(spark: SparkSession, base_dir: str) -> DataFrame:
 def edge_export(spark: SparkSession, base_dir: str) -> DataFrame:
     flight = flight_table(spark, base_dir)
     store = job_store(spark, "flight_edge_export", [flight])
-    edges = viewer_edges(flight, [F.col("dep_ts"), F.col("flight_no"), F.col("minutes")])
+    edges = viewer_edges(flight, [F.col("dep_ts"), F.col("flight_no"), F.col("minutes")],
+                         path=store.path + "/numbering")
     return write_table(edges, store.path + "/edges")
 
 

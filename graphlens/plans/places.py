@@ -110,7 +110,7 @@ def viewer_export(spark: SparkSession, base_dir: str) -> DataFrame:
     g = build_place_graph(t, 3).graph
     store = job_store(spark, "place_viewer_export", _inputs(t))
     styles = spark.createDataFrame(KIND_STYLES, "kind string, fill_color string, size_px bigint")
-    write_table(viewer_edges(g.edges), store.path + "/edges")
+    write_table(viewer_edges(g.edges, path=store.path + "/numbering"), store.path + "/edges")
     return write_table(viewer_nodes(g.vertices, styles), store.path + "/nodes")
 
 
@@ -143,8 +143,11 @@ def large_metros(spark: SparkSession, base_dir: str, min_population: int = 1_000
 
 
 def metros_by_population(spark: SparkSession, base_dir: str) -> DataFrame:
+    metro = table(spark, base_dir, "metro")
+    store = job_store(spark, "metros_by_population", [metro])
     numbered = number_rows(metro_vertices(spark, base_dir),
-                           [F.desc_nulls_last("population"), F.asc("id")], name="position", start=1)
+                           [F.desc_nulls_last("population"), F.asc("id")], name="position", start=1,
+                           path=store.path + "/numbering")
     return numbered.select("position", "id", "name", "population")
 
 

@@ -106,7 +106,8 @@ def viewer_export(spark: SparkSession, base_dir: str) -> DataFrame:
     e = social_edges(spark, base_dir)
     store = job_store(spark, "social_viewer_export", [e])
     write_table(viewer_nodes(endpoints(e)), store.path + "/nodes")
-    return write_table(indexed_edges(e, [F.col("src"), F.col("dst")]), store.path + "/edges")
+    numbered = indexed_edges(e, [F.col("src"), F.col("dst")], path=store.path + "/numbering")
+    return write_table(numbered, store.path + "/edges")
 
 
 # ---------------------------------------------------------------- PageRank

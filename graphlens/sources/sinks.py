@@ -34,7 +34,7 @@ def viewer_nodes(vertices: DataFrame, kind_styles: DataFrame | None = None,
         "id", "label", "ui_class", "fill_color", "size_px")
 
 
-def viewer_edges(edges: DataFrame, order: list[Column] | None = None) -> DataFrame:
+def viewer_edges(edges: DataFrame, order: list[Column] | None = None, path: str | None = None) -> DataFrame:
     """Edge table ``(edge_id, source, target, directed)``.
 
     ``edge_id`` is ``src-dst-n`` where n numbers the edges sharing one
@@ -47,7 +47,7 @@ def viewer_edges(edges: DataFrame, order: list[Column] | None = None) -> DataFra
     """
     order = list(order or [])
     key = [F.col("src"), F.col("dst")] + order + [F.col(c) for c in edges.columns]
-    numbered = number_rows(edges, key, name="_g")
+    numbered = number_rows(edges, key, name="_g", path=path)
     first = numbered.groupBy("src", "dst").agg(F.min("_g").alias("_first"))
     n = F.col("_g") - F.col("_first") + 1
     return numbered.join(first, ["src", "dst"]).select(
@@ -55,10 +55,10 @@ def viewer_edges(edges: DataFrame, order: list[Column] | None = None) -> DataFra
         F.col("src").alias("source"), F.col("dst").alias("target"), F.lit(True).alias("directed"))
 
 
-def indexed_edges(edges: DataFrame, order: list[Column] | None = None) -> DataFrame:
+def indexed_edges(edges: DataFrame, order: list[Column] | None = None, path: str | None = None) -> DataFrame:
     """``(edge_id, src, dst, ...)`` numbered 0 to n-1 in ``(src, dst, ...)`` order."""
     order = order or [F.col(c) for c in edges.columns]
-    return number_rows(edges, order, name="edge_id")
+    return number_rows(edges, order, name="edge_id", path=path)
 
 
 def write_report(lines: DataFrame, path: str) -> None:
