@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from graphlens.llm import line_quality, secret_scan
 from graphlens.llm.exact_dedup import without_copies
 from graphlens.llm.jaccard_join import one_of_each_group
-from graphlens.llm.jobs import tokenizer_file
+from graphlens.llm.jobs import vocabulary
 from graphlens.llm.sequence_packing import packed
 from graphlens.operators.iteration import written
 from graphlens.session import run_dir
@@ -44,7 +44,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise all documents and pack them into sequences of 1024 tokens."""
-    return packed(docs, tokenizer_file("byte_bpe_50k.json").read_text(encoding="utf-8"))
+    return packed(docs, vocabulary())
 
 
 STAGES = [

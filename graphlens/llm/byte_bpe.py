@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,24 +24,41 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 NONE = np.int64(2**62)
 #: Longest piece, in bytes, that goes into a matrix.
 MATRIX_WIDTH = 256
-#: Rows of a matrix, and pieces that a task remembers, at most.
+#: Rows of a matrix, and chunks of text that a task remembers, at most.
 MATRIX_ROWS = 20_000
-KNOWN_PIECES = 400_000
+KNOWN_CHUNKS = 800_000
 
 _SPACES_MEET = re.compile(r"\s (?!\S)")
 _BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
 
 
-def spaced_chunks(text: str) -> list[str]:
+def word_keys(text: str) -> list[str]:
     """Cut a text before spaces, only where the split pattern cuts as well.
 
-    Most chunks are single words that come again and again, so their tokens
-    can be remembered.  Joined, the chunks are the text.
+    A chunk is mostly one word.  One that starts with its only space is named
+    by what follows; any other gets a space in front.
     """
     if _SPACES_MEET.search(text):
-        return _BETWEEN_WORDS.split(text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + x for x in rest]]
+        return [c[1:] if c[:1] == " " and " " not in c[1:] else " " + c for c in _BETWEEN_WORDS.split(text)]
+    keys = text.split(" ")
+    keys[0] = " " + keys[0]
+    return keys
+
+
+class WordMemory:
+    """Token ids of texts as the bytes of 32-bit numbers, remembering those of chunks that come again."""
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
+        self.encode = encode
+        self.known: dict[str, bytes] = {}
+
+    def __call__(self, texts: list[str | None]) -> list[bytes]:
+        if len(self.known) > KNOWN_CHUNKS:
+            self.known.clear()
+        rows = [word_keys(t or "") for t in texts]
+        new = list(set().union(*rows) - self.known.keys())
+        self.known.update(zip(new, self.encode([k[1:] if k[:1] == " " else " " + k for k in new])))
+        return [b"".join(map(self.known.__getitem__, row)) for row in rows]
 
 
 class PairTable:
@@ -80,11 +97,16 @@ class PairTable:
         return out
 
 
+def read_ranks(lines: list[bytes]) -> dict[bytes, int]:
+    """Tokens and their ranks: a base64 token and a number on each line."""
+    return {base64.b64decode(a): int(b) for a, b in (x.split() for x in lines if x.strip())}
+
+
 class ByteBpe:
-    """Encoder and decoder for one file of ranks: a base64 token and its rank on each line."""
+    """Encoder and decoder for one file of ranks."""
 
     def __init__(self, rank_lines: list[bytes], pattern: str = SPLIT_PATTERN):
-        self.ranks = {base64.b64decode(a): int(b) for a, b in (x.split() for x in rank_lines if x.strip())}
+        self.ranks = read_ranks(rank_lines)
         self.split = regex.compile(pattern).findall
         pairs = [(self.ranks[t[:i]], self.ranks[t[i:]], r) for t, r in self.ranks.items() for i in range(1, len(t))
                  if t[:i] in self.ranks and t[i:] in self.ranks]
@@ -95,18 +117,16 @@ class ByteBpe:
         self.lengths[list(tokens)] = [len(t) for t in tokens.values()]
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.flat = np.frombuffer(b"".join(tokens.values()), np.uint8)
-        self.known: dict[str, np.ndarray] = {}
+        self.memory = WordMemory(self._chunks)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text; null and empty texts have none."""
-        if len(self.known) > KNOWN_PIECES:
-            self.known.clear()
-        chunks = [spaced_chunks(t or "") for t in texts]
-        new = list({c for row in chunks for c in row if c not in self.known})
-        pieces = [[p.encode() for p in self.split(c)] for c in new]
+        return [np.frombuffer(ids, np.int32) for ids in self.memory(texts)]
+
+    def _chunks(self, chunks: list[str]) -> list[bytes]:
+        pieces = [[p.encode() for p in self.split(c)] for c in chunks]
         ids = self._pieces(list({p for row in pieces for p in row}))
-        self.known |= {c: b"".join([ids[p] for p in row]) for c, row in zip(new, pieces)}
-        return [np.frombuffer(b"".join([self.known[c] for c in row]), np.int32) for row in chunks]
+        return [b"".join([ids[p] for p in row]) for row in pieces]
 
     def decode(self, ids: np.ndarray, at_once: int = 1_000_000) -> bytes:
         """The bytes of a sequence of token ids."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,14 +32,14 @@ def near_copies(spark: SparkSession, tables: str) -> DataFrame:
     return similar_documents(read_table(spark, tables, "documents"), words=3, percent=90)
 
 
-def tokenizer_file(name: str) -> Path:
-    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
-    return Path(os.environ["TOKENIZER_DIR"], name)
+def vocabulary() -> list[bytes]:
+    """The ranks of a byte-level BPE, from the folder that the environment variable TOKENIZER_DIR names."""
+    return read_lines(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
 def token_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of the token ids of each document and of the bytes they decode to."""
-    ranks = read_lines(str(tokenizer_file("byte_bpe_50k.tiktoken")))
+    ranks = vocabulary()
     ids = read_table(spark, tables, "documents").select("doc_id", encoder(ranks)("text").alias("ids"))
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                       F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
@@ -49,8 +48,7 @@ def token_ids(spark: SparkSession, tables: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Places of all documents in training sequences of 1024 tokens."""
-    description = tokenizer_file("byte_bpe_50k.json").read_text(encoding="utf-8")
-    return packed(read_table(spark, tables, "documents"), description)
+    return packed(read_table(spark, tables, "documents"), vocabulary())
 
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,19 +12,18 @@ its length.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from graphlens.llm.byte_bpe import KNOWN_PIECES, spaced_chunks
+from graphlens.llm.byte_bpe import SPLIT_PATTERN, read_ranks
 from graphlens.llm.documents import broadcast_if_small
 from graphlens.operators.iteration import written
 from graphlens.session import run_dir
@@ -35,52 +34,20 @@ Pattern = tuple[tuple[tuple[int, int], ...], int]
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
 
 
-class ChunkTokenizer:
-    """Token ids of whole texts, remembering the ids of chunks that come again."""
-
-    def __init__(self, description: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
-        self.tokenizer = Tokenizer.from_str(description)
-        self.tokenizer.encode_special_tokens = True
-        self.line_end = self._ids("\n")
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as the bytes of unsigned 32-bit numbers."""
-        if len(self.known) > KNOWN_PIECES:
-            self.known.clear()
-        chunks = [spaced_chunks(t or "") for t in texts]
-        new = {c for row in chunks for c in row if c not in self.known}
-        # chunks of one word are encoded together, with line ends between them
-        plain = [c for c in new if c.split() == [c.removeprefix(" ")]]
-        self.known |= {c: self._ids(c).tobytes() for c in new.difference(plain)}
-        if plain:
-            ids = self._ids("\n".join(plain))
-            at = np.flatnonzero(ids == self.line_end[0])
-            ends, raw = [*(4 * at).tolist(), 4 * len(ids)], ids.tobytes()
-            self.known |= {c: raw[a:b] for c, a, b in zip(plain, [0, *(4 * at + 4).tolist()], ends, strict=True)}
-        return [b"".join([self.known[c] for c in row]) for row in chunks]
-
-
-def _pieces(docs: DataFrame, description: str, end_id: int, size: int) -> DataFrame:
+def _pieces(docs: DataFrame, rank_lines: list[bytes], pattern: str, end_id: int, size: int) -> DataFrame:
     """A row for each piece, with its number among the task's pieces of one length."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, task, seen = ChunkTokenizer(description), TaskContext.get().partitionId(), [0] * (size + 1)
-        end = np.uint32(end_id).tobytes()
+        tokenizer = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=read_ranks(rank_lines), special_tokens={})
+        task, seen, end = TaskContext.get().partitionId(), [0] * (size + 1), np.uint32(end_id).tobytes()
         for df in frames:
             rows = []
-            for i in range(0, len(df), 500):
-                part = df.iloc[i:i + 500]
-                for doc_id, ids in zip(part["doc_id"].tolist(), tokenizer.encode(part["text"].tolist())):
-                    ids += end
-                    n = len(ids) // 4
-                    cuts = [0, *range(n % size or size, n + 1, size)]
-                    for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                        rows.append((doc_id, k, a, b - a, zlib.crc32(ids[4 * a:4 * b]), task, seen[b - a]))
-                        seen[b - a] += 1
+            for doc_id, text in zip(df["doc_id"].tolist(), df["text"]):
+                ids = tokenizer.encode_to_numpy(text or "", disallowed_special=()).astype("<u4").tobytes() + end
+                n = len(ids) // 4
+                cuts = [0, *range(n % size or size, n + 1, size)]
+                for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                    rows.append((doc_id, k, a, b - a, zlib.crc32(ids[4 * a:4 * b]), task, seen[b - a]))
+                    seen[b - a] += 1
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth"])
             yield out.assign(doc_id=out["doc_id"].astype("Int64"))
     return docs.select("doc_id", "text").mapInPandas(run, PIECES)
@@ -157,18 +124,18 @@ def _places(plan: list[Pattern]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["length", "first", "sequence", "offset"]).sort_values(["length", "first"])
 
 
-def packed(docs: DataFrame, description: str, end_id: int = 2, size: int = 1024) -> DataFrame:
+def packed(docs: DataFrame, rank_lines: list[bytes], pattern: str = SPLIT_PATTERN, end_id: int = 2, size: int = 1024) -> DataFrame:
     """One row for each piece: its place in its document and its place in a sequence.
 
-    ``description`` is the JSON text of a tokenizer.  Each document is
-    followed by ``end_id``; a null or empty text is that one token.  Documents
-    longer than ``size`` are cut so that only the first piece is shorter.
+    ``rank_lines`` and ``pattern`` describe a byte-level BPE tokenizer.  Each
+    document is followed by ``end_id``; a null or empty text is that one token.
+    Documents longer than ``size`` are cut so that only the first piece is shorter.
     Repeated rows and null ids are packed like any other row.  Only
     ``doc_id`` and ``text`` of the input are used.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "sequence_packing")
-    pieces = written(_pieces(docs, description, end_id, size), f"{folder}/pieces")
+    pieces = written(_pieces(docs, rank_lines, pattern, end_id, size), f"{folder}/pieces")
     by_task = pieces.groupBy("task", "length").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     counts = written(by_task.select("task", "length", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier")),
