@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from graphlens.llm.byte_bpe import SPLIT_PATTERN, read_ranks
+from graphlens.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, read_ranks
 from graphlens.llm.documents import broadcast_if_small
 from graphlens.operators.iteration import written
 from graphlens.session import run_dir
@@ -34,15 +34,26 @@ Pattern = tuple[tuple[tuple[int, int], ...], int]
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
 
 
+def _tokenizer(rank_lines: list[bytes], pattern: str) -> Callable[[str], np.ndarray]:
+    fast = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=read_ranks(rank_lines), special_tokens={})
+
+    def token_ids(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, disallowed_special=())
+        except ValueError:  # its pattern search gives up on very long white space
+            return ByteBpe(rank_lines, pattern).encode([text])[0]
+    return token_ids
+
+
 def _pieces(docs: DataFrame, rank_lines: list[bytes], pattern: str, end_id: int, size: int) -> DataFrame:
     """A row for each piece, with its number among the task's pieces of one length."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=read_ranks(rank_lines), special_tokens={})
+        token_ids = _tokenizer(rank_lines, pattern)
         task, seen, end = TaskContext.get().partitionId(), [0] * (size + 1), np.uint32(end_id).tobytes()
         for df in frames:
             rows = []
             for doc_id, text in zip(df["doc_id"].tolist(), df["text"]):
-                ids = tokenizer.encode_to_numpy(text or "", disallowed_special=()).astype("<u4").tobytes() + end
+                ids = token_ids(text or "").astype("<u4").tobytes() + end
                 n = len(ids) // 4
                 cuts = [0, *range(n % size or size, n + 1, size)]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
