@@ -14,7 +14,6 @@ they have, in three classes of about equal size.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -55,31 +54,37 @@ class SeverityModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - scores[:, None], -500, 500)))
 
 
-def telling_features(texts: list[list[int]], toxic: np.ndarray) -> list[int]:
-    """Features that are much more frequent in toxic texts than in others."""
-    in_toxic = Counter(f for t, y in zip(texts, toxic) if y for f in t)
-    in_others = Counter(f for t, y in zip(texts, toxic) if not y for f in t)
-    many, others = toxic.sum(), (~toxic).sum()
-    ratio = {f: np.log((n + 0.5) / (many + 1)) - np.log((in_others[f] + 0.5) / (others + 1))
-             for f, n in in_toxic.items() if n >= LEAST_TEXTS}
-    return sorted((f for f, r in ratio.items() if r > 2), key=lambda f: (-ratio[f], f))[:FEATURES]
+def telling_features(features: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+    """Features that are much more frequent in toxic texts than in others, in ascending order.
+
+    ``toxic`` says for each feature whether its text is toxic, ``share`` how
+    many of the texts are.
+    """
+    names, which = np.unique(features, return_inverse=True)
+    bad = np.bincount(which[toxic], minlength=len(names))
+    good = np.bincount(which[~toxic], minlength=len(names))
+    ratio = np.log((bad + 0.5) / (good + 0.5) * (1 - share) / share)
+    ratio[(bad < LEAST_TEXTS) | (ratio <= 2)] = -np.inf
+    best = np.argsort(-ratio, kind="stable")[:FEATURES]
+    return np.sort(names[best[np.isfinite(ratio[best])]])
 
 
-def fit_severity(texts: list[list[int]], toxic: list[int], steps: int = 400, rate: float = 0.05) -> SeverityModel:
+def fit_severity(texts: list[np.ndarray], toxic: list[int], steps: int = 400, rate: float = 0.05) -> SeverityModel:
     """Fit weights and thresholds by Adam steps on the likelihood of the grades."""
     y = np.asarray(toxic) == 1
     if y.all() or not y.any():
         raise ValueError("toxic and other texts are both needed")
-    column = {f: i for i, f in enumerate(telling_features(texts, y))}
-    cells = [(r, column[f]) for r, t in enumerate(texts) for f in t if f in column]
-    row, col = np.array(cells, np.int64).reshape(-1, 2).T
+    features, row = np.concatenate(texts).astype(np.int64), np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    telling = telling_features(features, y[row], y.mean())
+    known = np.isin(features, telling)
+    row, col = row[known], np.searchsorted(telling, features[known])
     told = np.bincount(row, minlength=len(texts))
     cuts = np.quantile(told[y], [(k + 1) / GRADES for k in range(GRADES - 1)])
     grade = np.where(y, 1 + np.searchsorted(cuts, told, side="left"), 0)
-    params = np.concatenate([np.full(len(column), 0.5), np.arange(1.0, GRADES + 1)])
+    params = np.concatenate([np.full(len(telling), 1.0), np.arange(1.0, GRADES + 1)])
     speed, size = np.zeros_like(params), np.zeros_like(params)
     for step in range(1, steps + 1):
-        thresholds = params[len(column):]
+        thresholds = params[len(telling):]
         score = np.bincount(row, params[col], len(texts))
         p = np.ones((len(texts), GRADES + 2))
         p[:, 1:-1] = 1 / (1 + np.exp(np.clip(thresholds - score[:, None], -500, 500)))
@@ -91,17 +96,17 @@ def fit_severity(texts: list[list[int]], toxic: list[int], steps: int = 400, rat
         by_threshold = np.zeros((len(texts), GRADES + 2))
         by_threshold[at, grade] -= slope[at, grade] / chance
         by_threshold[at, grade + 1] += slope[at, grade + 1] / chance
-        gradient = np.concatenate([np.bincount(col, by_score[row], len(column)), by_threshold[:, 1:-1].sum(0)]) / len(texts)
-        gradient[:len(column)] -= 1e-4 * params[:len(column)]
+        gradient = np.concatenate([np.bincount(col, by_score[row], len(telling)), by_threshold[:, 1:-1].sum(0)]) / len(texts)
+        gradient[:len(telling)] -= 1e-5 * params[:len(telling)]
         speed, size = 0.9 * speed + 0.1 * gradient, 0.99 * size + 0.01 * gradient**2
         params += rate * (speed / (1 - 0.9**step)) / (np.sqrt(size / (1 - 0.99**step)) + 1e-8)
-        params[len(column):] = np.maximum.accumulate(params[len(column):] + np.arange(GRADES) * 1e-6)
-    return SeverityModel({f: float(params[i]) for f, i in column.items()}, params[len(column):])
+        params[len(telling):] = np.maximum.accumulate(params[len(telling):] + np.arange(GRADES) * 1e-6)
+    return SeverityModel(dict(zip(telling.tolist(), params.tolist())), params[len(telling):])
 
 
 def fit_on_documents(docs: DataFrame, labels: DataFrame) -> SeverityModel:
     toxic, texts = labelled_sample(docs, labels, "toxic", text_features, "array<long>")
-    return fit_severity([list(map(int, t)) for t in texts], toxic)
+    return fit_severity(texts, toxic)
 
 
 def severity(model: SeverityModel) -> Callable[[Column], Column]:
