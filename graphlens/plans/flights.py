@@ -136,7 +136,7 @@ def hops_from_hub(spark: SparkSession, base_dir: str, source: int = 1) -> DataFr
         update=lambda value, msg: F.least(value, msg),
         merge=F.min,
         send_to_dst=lambda sv, dv, edge: F.when(sv.isNotNull() & (dv.isNull() | (sv + 1 < dv)), sv + 1),
-        max_rounds=100_000, store=store)
+        store=store)
     return store.save_table("result", hops.select("id", F.col("value").alias("hops")))
 
 

@@ -148,7 +148,7 @@ def metros_by_population(spark: SparkSession, base_dir: str) -> DataFrame:
     numbered = number_rows(metro_vertices(spark, base_dir),
                            [F.desc_nulls_last("population"), F.asc("id")], name="position", start=1,
                            path=store.path + "/numbering")
-    return numbered.select("position", "id", "name", "population")
+    return numbered.select("position", "id", "name", "population").orderBy("position")
 
 
 def count_vertices_by_kind(spark: SparkSession, base_dir: str) -> DataFrame:

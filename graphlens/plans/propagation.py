@@ -27,7 +27,7 @@ def smallest_linked_id(spark: SparkSession, base_dir: str) -> DataFrame:
         update=lambda value, msg: F.least(value, msg), merge=F.min,
         send_to_dst=lambda sv, dv, edge: F.when(sv < dv, sv),
         send_to_src=lambda sv, dv, edge: F.when(dv < sv, dv),
-        max_rounds=100_000, store=store)
+        store=store)
     return store.save_table("result", out)
 
 

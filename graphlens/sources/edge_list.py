@@ -17,8 +17,8 @@ from graphlens.graph import endpoints
 
 # A data line: optional blanks, two decimal integers (optional leading minus)
 # separated by blanks, then nothing or blanks and further fields.  \z is the
-# absolute end; Java's $ would also match before a final carriage return.
-_PAIR_PATTERN = r"^[ \t]*(-?[0-9]+)[ \t]+(-?[0-9]+)(?:[ \t].*)?\z"
+# absolute end, and (?s) lets further fields hold any character; Java's $ would also match before a final carriage return.
+_PAIR_PATTERN = r"(?s)^[ \t]*(-?[0-9]+)[ \t]+(-?[0-9]+)(?:[ \t].*)?\z"
 _BLANK_PATTERN = r"^[ \t]*\z"
 
 
