@@ -91,7 +91,8 @@ def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFram
     ``removed`` is an array of ``(start, end)`` in the original text, null
     where nothing was cut.  A column of that name in ``docs`` is replaced.
     """
-    cuts = repeated_passages(docs, least_words).groupBy("place").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
+    rows = _placed(docs.drop("removed"))
+    cuts = repeated_passages(rows.select("doc_id", "text"), least_words).groupBy("place").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
     cuts = written(cuts, run_dir(docs.sparkSession, "repeated_passages_removed"))
 
     def cut(texts: pd.Series, removed: pd.Series) -> pd.Series:
@@ -102,6 +103,6 @@ def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFram
                 text = "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
             out.append(text)
         return pd.Series(out, dtype=object)
-    placed = _placed(docs.drop("removed")).join(broadcast_if_small(cuts), "place", "left")
+    placed = rows.join(broadcast_if_small(cuts), "place", "left")
     text = F.pandas_udf(cut, "string")("text", "removed").alias("text")
     return placed.select(*[text if c == "text" else F.col(c) for c in docs.columns if c != "removed"], "removed")
