@@ -5,27 +5,30 @@ reaches a threshold.  The join loses no link between different sets:
 
 1. Documents with one and the same set are joined to the smallest id among
    them, and only that document goes on.
-2. A set is cut into parts by hash value, two more parts than the number of
-   shingles in which two linked sets of that size may differ.  Linked sets
-   then agree on at least two whole parts.  The hash of a part is a token.
-3. Documents are partitioned into groups by the most common token they
-   hold, so that similar documents meet; a large group is dealt out to
+2. A set is cut into parts by hash value, at least two more parts than the
+   number of shingles in which two linked sets of that size may differ.
+   Linked sets then agree on at least two whole parts.  The hash of a part is
+   a token.  Empty parts say little: there are spare parts in their place, and
+   they count only in a set that has more of them than spare parts.
+3. Documents are partitioned into groups by the most common tokens around
+   them, so that similar documents meet; a large group is dealt out to
    groups of bounded size.
 4. The token-group matrix has a row for each token in the union of a group.
-   Two groups whose unions overlap in fewer than two tokens cannot hold a link.
-5. Only qualifying pairs of groups are opened.  There a document is held
-   against the union of the other group's shingles first, and against its
-   members only if that overlap could reach the threshold.
-
-An opened pair of groups returns a spanning set of its links, never all of
-them, so the result grows with the documents.
+   A group whose union holds fewer than two tokens of a document cannot have
+   a member that links with it, and is not opened for it.
+5. In an opened group a document is held against the union of the members'
+   shingles first, and against the members only if that overlap could reach
+   the threshold.
+
+An opened group returns a spanning set of its links, never all of them, so
+the result grows with the documents.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphlens.llm.documents import broadcast_if_small, scramble, window_hashes, word_hashes
@@ -33,8 +36,8 @@ from graphlens.operators.components import connected_components
 from graphlens.operators.iteration import RoundStore, written
 from graphlens.session import run_dir
 
-#: Documents in a group, on average, once a large group is dealt out.
-GROUP_SIZE = 256
+#: Shingles of all documents in a group, about, once a large group is dealt out.
+GROUP_SHINGLES = 1_000_000
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -65,11 +68,16 @@ def part_tokens(shingles: np.ndarray, percent: int) -> np.ndarray:
         # linked sets of n1 and n2 shingles differ in at most (n1 + n2) (1 - t) / (1 + t) of them
         differ = 2 * (starts[level + 1] - 1) * (100 - percent) // (100 + percent)
         if differ:
-            parts = differ + 2
+            smallest = starts[max(level - 1, 0)]
+            empty = (differ + 2) * np.exp(-smallest / (differ + 2))
+            spare = int(np.ceil(empty + 3 * np.sqrt(empty)))
+            parts = differ + 2 + spare
             edges = (np.arange(1, parts, dtype=np.float64) * (2.0**64 / parts)).astype(np.uint64)
             at = np.concatenate([[0], np.searchsorted(shingles, edges), [n]])
             names = scramble(np.arange(parts, dtype=np.uint64) + np.uint64(level << 32))
-            found.append(scramble((sums[at[1:]] - sums[at[:-1]]) ^ names))
+            tokens = scramble((sums[at[1:]] - sums[at[:-1]]) ^ names)
+            full = at[1:] > at[:-1]
+            found.append(tokens[full] if np.count_nonzero(~full) <= spare else tokens)
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
@@ -95,20 +103,12 @@ def _shingles(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, shingles array<long>")
 
 
-def linked_in_block(doc_ids: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """A spanning set of the links between two groups, or within one.
-
-    ``sides`` names the group of each document; when there are two, only
-    links between them are looked for.
-    """
-    order = np.argsort(sides, kind="stable")
-    doc_ids, sides, sets = doc_ids[order], sides[order], [sets[i] for i in order]
-    sizes = np.array([len(s) for s in sets])
-    n, first = len(sets), int((sides == sides[0]).sum())
+def linked_in_block(doc_ids: np.ndarray, is_member: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """A spanning set of the links from any of these documents to the members of a group."""
+    sizes, n = np.array([len(s) for s in sets]), len(sets)
     owner = np.repeat(np.arange(n), sizes)
     _, column = np.unique(np.concatenate(sets), return_inverse=True)
-    members = owner if first == n else owner[owner >= first]
-    held = column if first == n else column[owner >= first]
+    held, members = column[is_member[owner]], owner[is_member[owner]]
     by_column = np.argsort(held, kind="stable")
     members = members[by_column]
     at = np.searchsorted(held[by_column], np.arange(column.max() + 2))
@@ -122,7 +122,7 @@ def linked_in_block(doc_ids: np.ndarray, sides: np.ndarray, sets: list[np.ndarra
         return i
 
     links = []
-    for q in range(first):
+    for q in range(n):
         own = column[ends[q]:ends[q + 1]]
         low, many = at[own], at[own + 1] - at[own]
         if 100 * np.count_nonzero(many) < percent * sizes[q]:
@@ -139,12 +139,46 @@ def linked_in_block(doc_ids: np.ndarray, sides: np.ndarray, sets: list[np.ndarra
 def _open_groups(visits: DataFrame, percent: int) -> DataFrame:
     def run(block: pd.DataFrame) -> pd.DataFrame:
         sets = [np.asarray(s, np.int64) for s in block["shingles"]]
-        links = linked_in_block(block["doc_id"].to_numpy(), block["group"].to_numpy(), sets, percent)
+        links = linked_in_block(block["doc_id"].to_numpy(), block["member"].to_numpy(), sets, percent)
         return pd.DataFrame(links, columns=["src", "dst"], dtype="int64")
-    return visits.groupBy("low", "high").applyInPandas(run, "src long, dst long")
+    return visits.groupBy("group", "part").applyInPandas(run, "src long, dst long")
+
+
+def _groups(held: DataFrame, sketches: DataFrame, group_shingles: int) -> DataFrame:
+    """``doc_id, n_shingles, group`` for each document with two tokens that others have as well.
 
+    A document turns to its most common token, and from there to the most
+    common one that any holder of that token turns to.
+    """
+    common = F.struct("n", "token")
+    turned = held.groupBy("doc_id").agg(F.max(common).alias("first"), F.count("*").alias("held")).where("held > 1")
+    onward = held.join(turned.select("doc_id", "first"), "doc_id").groupBy("token").agg(F.max("first").alias("leader"))
+    sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
+    led = (turned.select("doc_id", F.col("first.token").alias("token")).join(onward, "token")
+           .select("doc_id", F.col("leader.token").alias("leader")).join(sizes, "doc_id"))
+    parts = led.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / group_shingles).alias("parts"))
+    return led.join(parts, "leader").select("doc_id", "n_shingles", F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), "parts")).alias("group"))
+
+
+def _visits(held: DataFrame, groups: DataFrame, group_shingles: int, folder: str) -> DataFrame:
+    """``doc_id, group, part, member``: which documents meet where.
 
-def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, group_size: int = GROUP_SIZE) -> DataFrame:
+    A document calls on each later group whose union holds two of its tokens.
+    Many callers of one group are dealt out to parts, each with all members.
+    """
+    own = held.join(groups, "doc_id").withColumnRenamed("group", "own")
+    matrix = written(own.select("token", F.col("own").alias("group")).distinct(), f"{folder}/matrix")
+    calls = written(own.join(matrix, "token").where("own < group").groupBy("doc_id", "n_shingles", "group")
+                    .agg(F.count("*").alias("overlap")).where("overlap > 1"), f"{folder}/calls")
+    parts = calls.groupBy("group").agg(F.ceil(F.sum("n_shingles") / group_shingles).alias("parts"))
+    callers = calls.join(parts, "group").select("doc_id", "group", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"), F.lit(False).alias("member"))
+    several = groups.groupBy("group").agg(F.count("*").alias("members")).join(parts, "group", "left").where("members > 1 or parts > 0")
+    every_part = F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1)
+    members = groups.join(several, "group").select("doc_id", "group", F.explode(every_part).alias("part"), F.lit(True).alias("member"))
+    return callers.unionByName(members)
+
+
+def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, group_shingles: int = GROUP_SHINGLES) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each document.
 
     ``component_id`` is the smallest id that can be reached over links of
@@ -167,20 +201,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, group_
               .unionByName(firsts.dropDuplicates(["set_a", "set_b"]).select("doc_id", "tokens")))
 
     tokens = single.select("doc_id", F.explode("tokens").alias("token"))
-    shared = written(tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1"), f"{folder}/shared_tokens")
-    held = written(tokens.join(broadcast_if_small(shared), "token"), f"{folder}/held_tokens")
-    home = held.groupBy("doc_id").agg(F.max("n").alias("n"), F.max_by("token", F.struct("n", "token")).alias("token"), F.count("*").alias("held"))
-    deal = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / group_size))
-    groups = written(home.where("held > 1").select("doc_id", F.xxhash64("token", deal).alias("group")), f"{folder}/groups")
-
-    matrix = written(held.join(groups, "doc_id").select("token", "group").distinct(), f"{folder}/matrix")
-    overlap = (matrix.withColumnRenamed("group", "low").join(matrix.withColumnRenamed("group", "high"), "token")
-               .where("low < high").groupBy("low", "high").agg(F.count("*").alias("n")).where("n > 1").select("low", "high"))
-    within = groups.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select(F.col("group").alias("low"), F.col("group").alias("high"))
-    opened = written(overlap.unionByName(within), f"{folder}/opened")
-
-    sides = opened.select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("group"))
-    visits = written(sides.join(groups, "group"), f"{folder}/visits")
+    holders = F.count("*").over(Window.partitionBy("token"))
+    held = written(tokens.withColumn("n", holders).where("n > 1"), f"{folder}/held_tokens")
+    groups = written(_groups(held, sketches, group_shingles), f"{folder}/groups")
+
+    visits = written(_visits(held, groups, group_shingles, folder), f"{folder}/visits")
     visitors = written(visits.select("doc_id").distinct(), f"{folder}/visitors")
     texts = docs.join(broadcast_if_small(visitors), "doc_id")
     several = written(sketches.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), f"{folder}/repeated_ids")
