@@ -10,8 +10,9 @@ pairs form disjoint stars (each leaf has one centre and no centre is a
 leaf); the centre of each star is then the lowest id of its component.
 
 Each step is a hash aggregation (minimum per vertex, partially combined on
-the map side) and an equi-join; a hub vertex makes one skewed join key,
-which adaptive execution splits.  Every round is written to storage, so
+the map side) and an equi-join.  A hub vertex makes one skewed join key in
+the large-star step; its minima are written before the join, since adaptive
+execution splits a key only where neither side is an aggregation on it.  Every round is written to storage, so
 the plan stays small and a stopped job resumes.
 """
 
@@ -21,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphlens.graph import endpoints
-from graphlens.operators.iteration import RoundLimitExceeded, RoundStore
+from graphlens.operators.iteration import RoundLimitExceeded, RoundStore, written
+from graphlens.session import remove_path
 
 
 def _pairs(edges: DataFrame) -> DataFrame:
@@ -30,9 +32,9 @@ def _pairs(edges: DataFrame) -> DataFrame:
             .where(F.col("u") != F.col("v")).distinct())
 
 
-def _large_star(pairs: DataFrame) -> DataFrame:
+def _large_star(pairs: DataFrame, folder: str) -> DataFrame:
     both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    m = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("m", "u").alias("m"))
+    m = written(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("m", "u").alias("m")), folder)
     return (both.join(m, "u").where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
 
@@ -76,7 +78,9 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     while _not_stars(pairs) > 0:
         if r >= 2 * max_rounds:
             raise RoundLimitExceeded(f"connected components did not settle in {max_rounds} rounds")
-        pairs = store.save(r + 1, _large_star(pairs))
+        lowest = f"{store.path}/lowest={r + 1:05d}"
+        pairs = store.save(r + 1, _large_star(pairs, lowest))
+        remove_path(spark, lowest)
         pairs = store.save(r + 2, _small_star(pairs))
         r += 2
     return (vertices.join(pairs.select(F.col("u").alias("id"), F.col("v").alias("component")), "id", "left")

@@ -12,6 +12,7 @@ data).
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,6 +31,7 @@ class RoundStore:
         self.spark = spark
         self.path = path if path is not None else run_dir(spark, job)
         self._written: list[int] = []
+        self._inputs: list[str] = []
 
     def _round_path(self, r: int) -> str:
         return f"{self.path}/{_PREFIX}{r:05d}"
@@ -53,13 +55,17 @@ class RoundStore:
     def load(self, r: int) -> DataFrame:
         return self.spark.read.parquet(self._round_path(r))
 
-    def save(self, r: int, df: DataFrame, keep: int = 2, metrics: dict | None = None) -> DataFrame:
+    def load_all(self) -> DataFrame:
+        """The rows of all completed rounds."""
+        return self.spark.read.parquet(*[self._round_path(r) for r in self.completed()])
+
+    def save(self, r: int, df: DataFrame, keep: int | None = 2, metrics: dict | None = None) -> DataFrame:
         """Write round ``r`` and return it read back from storage.
 
         ``metrics`` maps names to aggregate Columns that are computed while
         the round is written (no extra job); their values are left in
         ``self.metrics``.  Rounds this run wrote more than ``keep`` rounds
-        ago are removed.
+        ago are removed; with ``keep=None`` all of them stay.
         """
         if metrics:
             obs = Observation(f"round_{r}")
@@ -70,7 +76,7 @@ class RoundStore:
             df.write.mode("overwrite").parquet(self._round_path(r))
             self.metrics = None
         self._written.append(r)
-        for old in [w for w in self._written if w <= r - keep]:
+        for old in [w for w in self._written if keep is not None and w <= r - keep]:
             remove_path(self.spark, self._round_path(old))
             self._written.remove(old)
         return self.load(r)
@@ -81,7 +87,11 @@ class RoundStore:
         Frames read straight from files are used as they are; anything
         computed (parsed, joined, aggregated) is written once and read back.
         """
-        return df if reads_files_directly(df) else self.save_table(name, df)
+        if reads_files_directly(df):
+            return df
+        if not path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+            self._inputs.append(f"{self.path}/{name}")
+        return self.save_table(name, df)
 
     def save_table(self, name: str, df: DataFrame) -> DataFrame:
         """Write a named side table of the job once and read it back."""
@@ -90,6 +100,20 @@ class RoundStore:
             df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def result(self, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The job's finished result; ``compute`` is called only when there is none.
+
+        Rounds and loop inputs that this run wrote are removed afterwards,
+        as the result no longer needs them.
+        """
+        path = f"{self.path}/result"
+        if not path_exists(self.spark, path + "/_SUCCESS"):
+            compute().write.mode("overwrite").parquet(path)
+            for done in [self._round_path(r) for r in self._written] + self._inputs:
+                remove_path(self.spark, done)
+            self._written, self._inputs = [], []
+        return self.spark.read.parquet(path)
+
 
 def written(df: DataFrame, path: str) -> DataFrame:
     """Write an intermediate table and return it read back, cutting its lineage."""
@@ -120,38 +144,34 @@ class PartitionedArcs:
     shuffle that adaptive execution could split, heavy keys are salted here:
     a key holding more than ``1 / (4 * partitions)`` of all edges (so there
     are fewer than ``4 * partitions`` of them, a bounded table) has its edges
-    spread over ``salts`` sub-partitions, and only its state row is repeated
-    once per salt.  Lost cached blocks are rebuilt from the written table
+    dealt out to sub-partitions in proportion to their number, each about the
+    size of an average partition, and only its state row is repeated once per
+    sub-partition.  Lost cached blocks are rebuilt from the written table
     the edges were read from.
     """
 
-    def __init__(self, arcs: DataFrame, key: str = "src", salts: int = 32):
+    def __init__(self, arcs: DataFrame, key: str = "src"):
         spark = arcs.sparkSession
         n = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.key = key
         total = arcs.count()
         threshold = max(total // (4 * n), 1)
         # fewer than 4 * n keys can each hold more than total / (4 * n) edges
-        heavy_keys = [r[0] for r in arcs.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-                      .where(F.col("_n") > threshold).select(key).collect()]
-        key_type = arcs.schema[key].dataType
-        heavy = spark.createDataFrame([(k,) for k in heavy_keys], T.StructType([T.StructField(key, key_type)]))
-        self.salts = max(1, min(salts, n))
-        self.heavy_salts = None
-        if heavy_keys and self.salts > 1:
-            self.heavy_salts = heavy.select(
-                key, F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))).alias("_salt"))
-        others = [c for c in arcs.columns if c != key and not isinstance(arcs.schema[c].dataType, T.NullType)]
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in others]), F.lit(self.salts)).cast("int") \
-            if others else F.lit(0)
-        flagged = arcs.join(F.broadcast(heavy.withColumn("_heavy", F.lit(True))), key, "left")
-        salted = flagged.select(*arcs.columns, F.when(F.col("_heavy"), salt).otherwise(F.lit(0)).alias("_salt"))
+        heavy = [(k, -(-c * n // total)) for k, c in arcs.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                 .where(F.col("_n") > threshold).select(key, "_n").collect()]
+        salts = spark.createDataFrame(heavy, T.StructType([T.StructField(key, arcs.schema[key].dataType),
+                                                           T.StructField("_salts", T.LongType())]))
+        self.heavy_salts = salts.select(key, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1)).alias("_salt")) \
+            if heavy else None
+        # the edges come straight from files, so a repeated task numbers its rows the same way
+        dealt = F.pmod(F.monotonically_increasing_id(), F.col("_salts"))
+        salted = arcs.join(F.broadcast(salts), key, "left").select(*arcs.columns, F.coalesce(dealt, F.lit(0)).alias("_salt"))
         self.df = salted.repartition(n, key, "_salt").persist(StorageLevel.MEMORY_AND_DISK)
 
     def join(self, side: DataFrame) -> DataFrame:
         """Inner join ``side`` (keyed by the same column) to the edges; ``_salt`` is dropped."""
         if self.heavy_salts is None:
-            keyed = side.withColumn("_salt", F.lit(0))
+            keyed = side.withColumn("_salt", F.lit(0).cast("long"))
         else:
             keyed = side.join(F.broadcast(self.heavy_salts), self.key, "left") \
                 .withColumn("_salt", F.coalesce(F.col("_salt"), F.lit(0)))

@@ -15,7 +15,7 @@ from graphlens.operators import degrees as dg
 from graphlens.operators import triangles as tr
 from graphlens.operators.label_propagation import label_propagation
 from graphlens.operators.shortest_paths import shortest_paths
-from graphlens.plans.common import job_store, table
+from graphlens.plans.common import job_store, new_run, table
 from graphlens.sources.edge_list import (EdgeListLoad, classify_lines, load_classified, load_edge_list,
                                         scan_text_lines)
 from graphlens.sources.sinks import indexed_edges, viewer_nodes, write_table
@@ -40,7 +40,7 @@ def edge_list_load(spark: SparkSession, base_dir: str) -> DataFrame:
     derived from it, so the raw text is read and parsed a single time.
     """
     raw = lines(spark, base_dir)
-    store = job_store(spark, "coauthor_edge_list_load", [raw])
+    store = new_run(spark, "coauthor_edge_list_load")
     tagged = write_table(classify_lines(raw), store.path + "/classified")
     load = load_classified(tagged)
     write_table(load.vertices, store.path + "/vertices")
@@ -97,13 +97,13 @@ def degree_bins(spark: SparkSession, base_dir: str, bins: int = 1000) -> DataFra
 def hop_paths(spark: SparkSession, base_dir: str, source: int = 0) -> DataFrame:
     raw = lines(spark, base_dir)
     store = job_store(spark, "coauthor_shortest_paths", [raw], {"source": source})
-    return store.save_table("result", shortest_paths(load_edge_list(raw).edges, source, store=store))
+    return store.result(lambda: shortest_paths(load_edge_list(raw).edges, source, store=store))
 
 
 def components(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = lines(spark, base_dir)
     store = job_store(spark, "coauthor_connected_components", [raw])
-    return store.save_table("result", cc.connected_components(load_edge_list(raw).edges, store=store))
+    return store.result(lambda: cc.connected_components(load_edge_list(raw).edges, store=store))
 
 
 def components_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def largest_component(spark: SparkSession, base_dir: str) -> DataFrame:
 def viewer_export(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = lines(spark, base_dir)
     load = load_edge_list(raw)
-    store = job_store(spark, "coauthor_viewer_export", [raw])
+    store = new_run(spark, "coauthor_viewer_export")
     write_table(viewer_nodes(load.vertices), store.path + "/nodes")
     numbered = indexed_edges(load.edges, [F.col("src"), F.col("dst")], path=store.path + "/numbering")
     return write_table(numbered, store.path + "/edges")
@@ -126,7 +126,7 @@ def viewer_export(spark: SparkSession, base_dir: str) -> DataFrame:
 def label_communities(spark: SparkSession, base_dir: str, rounds: int = 50) -> DataFrame:
     raw = lines(spark, base_dir)
     store = job_store(spark, "coauthor_label_propagation", [raw], {"rounds": rounds})
-    return store.save_table("result", label_propagation(load_edge_list(raw).edges, rounds=rounds, store=store))
+    return store.result(lambda: label_propagation(load_edge_list(raw).edges, rounds=rounds, store=store))
 
 
 def clustering_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,10 +9,13 @@ smallest, before any join, so joins never multiply airports.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphlens.functions.ids import split_attribute
+from graphlens.functions.time import instant_to_ntz, ntz_micros
 from graphlens.graph import Graph, bidirect_edges, reverse_edges
 from graphlens.operators import joins as jn
 from graphlens.operators.ordering import top_ranked
@@ -20,7 +23,7 @@ from graphlens.operators.pagerank import page_rank
 from graphlens.operators.pregel import propagate
 from graphlens.operators.shortest_paths import bad_weight_edges, shortest_paths
 from graphlens.operators.sketches import distinct_per_group
-from graphlens.plans.common import job_store, table
+from graphlens.plans.common import job_store, new_run, table
 from graphlens.sources.flights import FLIGHT_COLUMNS, build_flight_graph, reduce_airport_info
 from graphlens.sources.sinks import viewer_edges, write_report, write_table
 
@@ -33,6 +36,11 @@ def flight_graph(spark: SparkSession, base_dir: str) -> Graph:
     return build_flight_graph(table(spark, base_dir, "airport"), flight_table(spark, base_dir))
 
 
+# Microseconds: a minute, and from 1970 to the last moment of the year 9999.
+MINUTE = 60_000_000
+LAST_MOMENT = 253_402_300_799_999_999
+
+
 def side_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return reduce_airport_info(table(spark, base_dir, "airport_info"))
 
@@ -41,20 +49,26 @@ def graph_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the vertex and edge tables of the flight graph; return the vertices."""
     airport, flight = table(spark, base_dir, "airport"), flight_table(spark, base_dir)
     g = build_flight_graph(airport, flight)
-    store = job_store(spark, "flight_graph_build", [airport, flight])
+    store = new_run(spark, "flight_graph_build")
     write_table(g.edges, store.path + "/edges")
     return write_table(g.vertices, store.path + "/vertices")
 
 
+def _stored_flight_graph(spark: SparkSession, base_dir: str) -> Graph:
+    """The flight graph with written vertices, so adaptive execution can split joins at busy airports."""
+    g = flight_graph(spark, base_dir)
+    return Graph(write_table(g.vertices, new_run(spark, "flight_vertices").path), g.edges)
+
+
 def triplets(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = flight_graph(spark, base_dir).triplets()
+    t = _stored_flight_graph(spark, base_dir).triplets()
     return t.select(F.col("edge.src").alias("src"), F.col("edge.dst").alias("dst"),
                     F.col("edge.flight_no").alias("flight_no"), F.col("edge.minutes").alias("minutes"),
                     F.col("src.name").alias("src_name"), F.col("dst.name").alias("dst_name"))
 
 
 def triplet_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = flight_graph(spark, base_dir).triplets()
+    t = _stored_flight_graph(spark, base_dir).triplets()
     text = F.concat(F.lit("Departs from: "), F.coalesce(F.col("src.name"), F.lit("null")),
                     F.lit(" - Arrives at: "), F.coalesce(F.col("dst.name"), F.lit("null")),
                     F.lit(" - Flight Number: "), F.coalesce(F.col("edge.flight_no"), F.lit("null")))
@@ -63,9 +77,7 @@ def triplet_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def triplet_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write one text line per flight and return the lines read back."""
-    airport, flight = table(spark, base_dir, "airport"), flight_table(spark, base_dir)
-    store = job_store(spark, "flight_triplet_report", [airport, flight])
-    path = store.path + "/report"
+    path = new_run(spark, "flight_triplet_report").path + "/report"
     write_report(triplet_lines(spark, base_dir), path)
     return spark.read.text(path).withColumnRenamed("value", "line")
 
@@ -121,7 +133,7 @@ def route_paths(spark: SparkSession, base_dir: str, source: int = 1) -> DataFram
     store.save_table("left_out", bad_weight_edges(flight, "minutes"))
     g = build_flight_graph(airport, flight)
     usable = flight.where(F.col("minutes").isNotNull() & (F.col("minutes") >= 0))
-    return store.save_table("result", shortest_paths(usable, source, g.vertices, weight="minutes", store=store))
+    return store.result(lambda: shortest_paths(usable, source, g.vertices, weight="minutes", store=store))
 
 
 def hops_from_hub(spark: SparkSession, base_dir: str, source: int = 1) -> DataFrame:
@@ -129,22 +141,45 @@ def hops_from_hub(spark: SparkSession, base_dir: str, source: int = 1) -> DataFr
     airport, flight = table(spark, base_dir, "airport"), flight_table(spark, base_dir)
     g = build_flight_graph(airport, flight)
     store = job_store(spark, "flight_hops_from_hub", [airport, flight], {"source": source})
-    hops = propagate(
+    return store.result(lambda: propagate(
         g.vertices, g.edges.select("src", "dst"),
         initial_value=F.when(F.col("id") == F.lit(source), F.lit(0)).cast("long"),
         initial_msg=F.lit(None).cast("long"),
         update=lambda value, msg: F.least(value, msg),
         merge=F.min,
         send_to_dst=lambda sv, dv, edge: F.when(sv.isNotNull() & (dv.isNull() | (sv + 1 < dv)), sv + 1),
-        store=store)
-    return store.save_table("result", hops.select("id", F.col("value").alias("hops")))
+        store=store).withColumnRenamed("value", "hops"))
+
+
+def earliest_arrivals(spark: SparkSession, base_dir: str, source: int = 1, start: str = "2026-01-01 00:00:00") -> DataFrame:
+    """``(id, arrival)``: when a traveller who is at ``source`` from ``start`` on can be at each airport.
+
+    They can take any flight that leaves at or after the moment they get to
+    its airport.  Flights without a usable duration, or landing after the
+    year 9999, are left out.  Airports out of reach have a NULL arrival.
+    """
+    airport, flight = table(spark, base_dir, "airport"), flight_table(spark, base_dir)
+    store = job_store(spark, "flight_earliest_arrival", [airport, flight], {"source": source, "start": start})
+    begin = (datetime.fromisoformat(start) - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+    timed = flight.select("src", "dst", "minutes", ntz_micros("dep_ts").alias("leaves"))
+    usable = timed.where((F.col("minutes") >= 0) & (F.col("minutes") <= F.floor((F.lit(LAST_MOMENT) - F.col("leaves")) / MINUTE)))
+    legs = usable.select("src", "dst", "leaves", (F.col("leaves") + F.col("minutes") * MINUTE).alias("lands"))
+    arrivals = store.result(lambda: propagate(
+        build_flight_graph(airport, flight).vertices, legs,
+        initial_value=F.when(F.col("id") == F.lit(source), F.lit(begin)).cast("long"),
+        initial_msg=F.lit(None).cast("long"),
+        update=lambda value, msg: F.least(value, msg),
+        merge=F.min,
+        send_to_dst=lambda sv, dv, leg: F.when((leg["leaves"] >= sv) & (dv.isNull() | (leg["lands"] < dv)), leg["lands"]),
+        store=store))
+    return arrivals.select("id", instant_to_ntz(F.timestamp_micros("value")).alias("arrival"))
 
 
 def ranks(spark: SparkSession, base_dir: str, tol: float = 0.001) -> DataFrame:
     airport, flight = table(spark, base_dir, "airport"), flight_table(spark, base_dir)
     g = build_flight_graph(airport, flight)
     store = job_store(spark, "flight_page_rank", [airport, flight], {"tol": tol})
-    return store.save_table("result", page_rank(g.edges, g.vertices, tol=tol, store=store))
+    return store.result(lambda: page_rank(g.edges, g.vertices, tol=tol, store=store))
 
 
 def top_airports_with_city(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
@@ -175,7 +210,7 @@ def bidirect_flights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def edge_export(spark: SparkSession, base_dir: str) -> DataFrame:
     flight = flight_table(spark, base_dir)
-    store = job_store(spark, "flight_edge_export", [flight])
+    store = new_run(spark, "flight_edge_export")
     edges = viewer_edges(flight, [F.col("dep_ts"), F.col("flight_no"), F.col("minutes")],
                          path=store.path + "/numbering")
     return write_table(edges, store.path + "/edges")

@@ -17,11 +17,13 @@ from graphlens.graph import one_row_per_id
 from graphlens.operators import components as cc
 from graphlens.operators import degrees as dg
 from graphlens.operators import triangles as tr
-from graphlens.operators.label_propagation import label_propagation
+from graphlens.operators.label_propagation import label_propagation, neighbor_label_votes
 from graphlens.operators.ordering import number_rows, preview, top_ranked
 from graphlens.operators.pagerank import page_rank
 from graphlens.operators.shortest_paths import shortest_paths
-from graphlens.plans.common import job_store, table
+from graphlens.plans.common import job_store, new_run, table
+from graphlens.session import lasting_dir
+from graphlens.sources.csv_files import read_commented_csv
 from graphlens.sources.places import (PlaceGraph, PlaceTables, build_place_graph, load_links, load_vertices,
                                       validate_place_tables)
 from graphlens.sources.sinks import upsert, viewer_edges, viewer_nodes, write_table
@@ -45,14 +47,31 @@ def place_graph(spark: SparkSession, base_dir: str, levels: int = 3) -> PlaceGra
     return build_place_graph(place_tables(spark, base_dir), levels)
 
 
+def _write_graph(pg: PlaceGraph, folder: str) -> DataFrame:
+    write_table(pg.graph.edges, folder + "/edges")
+    write_table(pg.quarantine, folder + "/quarantine")
+    return write_table(pg.graph.vertices, folder + "/vertices")
+
+
 def graph_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write vertices, edges and quarantined links; return the vertex table."""
-    t = place_tables(spark, base_dir)
-    pg = build_place_graph(t, 3)
-    store = job_store(spark, "place_graph_build", _inputs(t))
-    write_table(pg.graph.edges, store.path + "/edges")
-    write_table(pg.quarantine, store.path + "/quarantine")
-    return write_table(pg.graph.vertices, store.path + "/vertices")
+    return _write_graph(place_graph(spark, base_dir), new_run(spark, "place_graph_build").path)
+
+
+# Fields of the files that hold the place tables, in their order.
+FILE_FIELDS = {
+    "metro": "metro_id bigint, name string, population bigint",
+    "country": "country_id bigint, name string",
+    "continent": "continent_id bigint, name string",
+    "metro_country": "metro_id bigint, country_id bigint",
+    "country_continent": "country_id bigint, continent_id bigint",
+}
+
+
+def graph_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the graph from ``{table}.csv`` files, write its tables and return the vertices."""
+    t = PlaceTables(*[read_commented_csv(spark, f"{folder}/{n}.csv", FILE_FIELDS[n]) for n in TABLES])
+    return _write_graph(build_place_graph(t, 3), new_run(spark, "place_graph_from_files").path)
 
 
 def country_degree_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,7 +94,7 @@ def _graph_job(spark, base_dir, job, params=None):
 
 def components(spark: SparkSession, base_dir: str) -> DataFrame:
     g, store = _graph_job(spark, base_dir, "place_connected_components")
-    return store.save_table("result", cc.connected_components(g.edges, g.vertices, store=store))
+    return store.result(lambda: cc.connected_components(g.edges, g.vertices, store=store))
 
 
 def components_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,19 +103,26 @@ def components_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hop_paths(spark: SparkSession, base_dir: str, source: int = 0) -> DataFrame:
     g, store = _graph_job(spark, base_dir, "place_shortest_paths", {"source": source})
-    return store.save_table("result", shortest_paths(g.edges, source, g.vertices, store=store))
+    return store.result(lambda: shortest_paths(g.edges, source, g.vertices, store=store))
 
 
 def page_rank_top(spark: SparkSession, base_dir: str, k: int = 10, tol: float = 0.001) -> DataFrame:
     g, store = _graph_job(spark, base_dir, "place_page_rank", {"tol": tol})
-    ranks = store.save_table("result", page_rank(g.edges, g.vertices, tol=tol, store=store))
+    ranks = store.result(lambda: page_rank(g.edges, g.vertices, tol=tol, store=store))
     return (top_ranked(ranks, k).join(g.vertices.select("id", "kind", "name"), "id")
             .select("id", "rank", "kind", "name").orderBy(F.desc("rank"), "id"))
 
 
 def label_communities(spark: SparkSession, base_dir: str, rounds: int = 50) -> DataFrame:
     g, store = _graph_job(spark, base_dir, "place_label_propagation", {"rounds": rounds})
-    return store.save_table("result", label_propagation(g.edges, g.vertices, rounds=rounds, store=store))
+    return store.result(lambda: label_propagation(g.edges, g.vertices, rounds=rounds, store=store))
+
+
+def label_votes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Votes for each neighbouring label, every vertex labelled with its own id."""
+    g = place_graph(spark, base_dir).graph
+    labels = write_table(g.vertices.select("id", F.col("id").alias("label")), new_run(spark, "place_own_labels").path)
+    return neighbor_label_votes(g.edges, labels)
 
 
 def clustering_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -108,7 +134,7 @@ def viewer_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write node and edge tables styled by kind; return the node table."""
     t = place_tables(spark, base_dir)
     g = build_place_graph(t, 3).graph
-    store = job_store(spark, "place_viewer_export", _inputs(t))
+    store = new_run(spark, "place_viewer_export")
     styles = spark.createDataFrame(KIND_STYLES, "kind string, fill_color string, size_px bigint")
     write_table(viewer_edges(g.edges, path=store.path + "/numbering"), store.path + "/edges")
     return write_table(viewer_nodes(g.vertices, styles), store.path + "/nodes")
@@ -123,7 +149,7 @@ def metro_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """Metro-country links as edges; writes the quarantined rows with a NULL end."""
     mc = table(spark, base_dir, "metro_country")
     links = load_links(mc, "metro_country", "metro_id", "metro", "country_id", "country")
-    store = job_store(spark, "place_metro_links", [mc])
+    store = new_run(spark, "place_metro_links")
     write_table(links.quarantine, store.path + "/quarantine")
     return write_table(links.edges, store.path + "/edges")
 
@@ -203,12 +229,14 @@ def country_metro_counts(spark: SparkSession, base_dir: str) -> DataFrame:
             .orderBy(F.desc("n_metros"), "id"))
 
 
-def vertex_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upsert the place vertices into a keyed table twice; the second merge is a no-op."""
-    t = place_tables(spark, base_dir)
-    store = job_store(spark, "place_vertex_merge", _inputs(t))
-    vertices = write_table(build_place_graph(t, 3).graph.vertices, store.path + "/source")
-    target = store.path + "/target"
+def vertex_merge(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Upsert the place vertices into a lasting keyed table twice; the second merge is a no-op.
+
+    The table is the one at ``target``, by default one kept for deliveries to
+    ``base_dir``.  Vertices of earlier deliveries stay in it.
+    """
+    vertices = write_table(place_graph(spark, base_dir).graph.vertices, new_run(spark, "place_vertex_merge_source").path)
+    target = target or lasting_dir(spark, "place_vertex_merge", base_dir)
     upsert(vertices, target)
     return upsert(vertices, target)
 

@@ -21,14 +21,13 @@ from graphlens.plans.flights import hops_from_hub
 def smallest_linked_id(spark: SparkSession, base_dir: str) -> DataFrame:
     e = table(spark, base_dir, "social_edge").select("src", "dst")
     store = job_store(spark, "social_smallest_linked_id", [e])
-    out = propagate(
+    return store.result(lambda: propagate(
         endpoints(e), e,
         initial_value=F.col("id"), initial_msg=F.lit(None).cast("long"),
         update=lambda value, msg: F.least(value, msg), merge=F.min,
         send_to_dst=lambda sv, dv, edge: F.when(sv < dv, sv),
         send_to_src=lambda sv, dv, edge: F.when(dv < sv, dv),
-        store=store)
-    return store.save_table("result", out)
+        store=store))
 
 
 def user_defined_propagation(spark: SparkSession, base_dir: str) -> DataFrame:

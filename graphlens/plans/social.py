@@ -15,12 +15,14 @@ from graphlens.graph import Graph, endpoints
 from graphlens.operators import components as cc
 from graphlens.operators import degrees as dg
 from graphlens.operators import triangles as tr
-from graphlens.operators.label_propagation import community_sizes, label_propagation, neighbor_label_votes
+from graphlens.operators.label_propagation import (community_separation, community_sizes, label_propagation,
+                                                   neighbor_label_votes)
+from graphlens.operators.cores import core_numbers
 from graphlens.operators.ordering import top_ranked
 from graphlens.operators.pagerank import normalize_ranks, page_rank
 from graphlens.operators.shortest_paths import shortest_paths
 from graphlens.operators.sketches import approx_distinct, approx_quantiles
-from graphlens.plans.common import job_store, table
+from graphlens.plans.common import job_store, new_run, table
 from graphlens.sources.sinks import indexed_edges, viewer_nodes, write_table
 
 
@@ -104,7 +106,7 @@ def in_neighbors(spark: SparkSession, base_dir: str, v: int = 0) -> DataFrame:
 def viewer_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write node and edge tables; return the edges numbered 0..n-1 in (src, dst) order."""
     e = social_edges(spark, base_dir)
-    store = job_store(spark, "social_viewer_export", [e])
+    store = new_run(spark, "social_viewer_export")
     write_table(viewer_nodes(endpoints(e)), store.path + "/nodes")
     numbered = indexed_edges(e, [F.col("src"), F.col("dst")], path=store.path + "/numbering")
     return write_table(numbered, store.path + "/edges")
@@ -114,7 +116,7 @@ def viewer_export(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_rank_ranks(spark: SparkSession, base_dir: str, tol: float = 0.001) -> DataFrame:
     e = social_edges(spark, base_dir)
     store = job_store(spark, "social_page_rank", [e], {"tol": tol})
-    return store.save_table("result", page_rank(e, tol=tol, store=store))
+    return store.result(lambda: page_rank(e, tol=tol, store=store))
 
 
 def page_rank_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,30 +131,44 @@ def top_ranked_vertices(spark: SparkSession, base_dir: str, k: int = 10) -> Data
 def label_communities(spark: SparkSession, base_dir: str, rounds: int = 50) -> DataFrame:
     e = social_edges(spark, base_dir)
     store = job_store(spark, "social_label_propagation", [e], {"rounds": rounds})
-    return store.save_table("result", label_propagation(e, rounds=rounds, store=store))
+    return store.result(lambda: label_propagation(e, rounds=rounds, store=store))
 
 
 def label_votes(spark: SparkSession, base_dir: str) -> DataFrame:
     e = social_edges(spark, base_dir)
-    return neighbor_label_votes(e, endpoints(e).select("id", F.col("id").alias("label")))
+    # written labels let adaptive execution split the join at a user with very many edges
+    labels = write_table(endpoints(e).select("id", F.col("id").alias("label")), new_run(spark, "social_own_labels").path)
+    return neighbor_label_votes(e, labels)
 
 
 def communities_by_size(spark: SparkSession, base_dir: str) -> DataFrame:
     return community_sizes(label_communities(spark, base_dir))
 
 
+def community_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size, inner and leaving edges, and share of the modularity of each community."""
+    return community_separation(social_edges(spark, base_dir), label_communities(spark, base_dir))
+
+
+def core_depths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(id, core)``: how deep each user sits in the densely linked core of the graph."""
+    e = social_edges(spark, base_dir)
+    store = job_store(spark, "social_core_numbers", [e])
+    return store.result(lambda: core_numbers(e, store=store))
+
+
 # ---------------------------------------------------------------- paths
 def hop_paths(spark: SparkSession, base_dir: str, source: int = 0) -> DataFrame:
     e = social_edges(spark, base_dir)
     store = job_store(spark, "social_shortest_paths", [e], {"source": source})
-    return store.save_table("result", shortest_paths(e, source, store=store))
+    return store.result(lambda: shortest_paths(e, source, store=store))
 
 
 # ---------------------------------------------------------------- components
 def components(spark: SparkSession, base_dir: str) -> DataFrame:
     e = social_edges(spark, base_dir)
     store = job_store(spark, "social_connected_components", [e])
-    return store.save_table("result", cc.connected_components(e, store=store))
+    return store.result(lambda: cc.connected_components(e, store=store))
 
 
 def component_count(spark: SparkSession, base_dir: str) -> DataFrame:

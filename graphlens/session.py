@@ -21,19 +21,19 @@ WORK_SUBDIR = "graphlens"
 
 def build_session(master: str = "local[*]", app_name: str = "graphlens",
                   checkpoint_dir: str | None = None,
-                  shuffle_partitions: int = 8, driver_memory: str = "12g") -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str = "12g") -> SparkSession:
     """A session with the settings the library is tuned for.
 
     Adaptive execution re-plans joins at run time (broadcasting only a side
     whose measured size is small, and splitting skewed partitions).  In
     local mode the driver is the only executor, so its memory is the heap
-    every task shares.
+    every task shares.  The number of shuffle partitions is left as the
+    cluster sets it unless one is given.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", driver_memory)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -41,6 +41,8 @@ def build_session(master: str = "local[*]", app_name: str = "graphlens",
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir is not None:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return builder.getOrCreate()
@@ -114,6 +116,17 @@ def code_fingerprint() -> str:
     return digest.hexdigest()[:16]
 
 
+def lasting_dir(spark: SparkSession, job: str, source: str, params: dict | None = None) -> str:
+    """The folder in which a job keeps state about one source across deliveries.
+
+    Its name depends on the job, its parameters and the source's path alone,
+    so it stays the same when files arrive or the library changes.
+    """
+    _, hpath = hadoop_fs(spark, source)
+    key = json.dumps([hpath.toUri().getPath(), params or {}], sort_keys=True, default=str)
+    return f"{work_root(spark)}/{job}/{hashlib.sha256(key.encode('utf-8')).hexdigest()[:20]}"
+
+
 def run_dir(spark: SparkSession, job: str, inputs: list[DataFrame] | None = None,
             params: dict | None = None) -> str:
     """A folder for one job on one input, stable across reruns.

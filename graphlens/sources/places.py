@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphlens.functions.ids import ID_SPAN, namespace_ids
@@ -19,12 +19,17 @@ from graphlens.graph import Graph, one_row_per_id
 KIND_OFFSETS = {"metro": 0, "country": ID_SPAN, "continent": 2 * ID_SPAN}
 
 
+def _keys_in_span(key: str, kind: str) -> Column:
+    """True for every row; a key outside its range fails the job, even one that only counts rows."""
+    return F.coalesce(namespace_ids(key, 0, what=f"{kind} id") >= 0, F.lit(True))
+
+
 def load_vertices(table: DataFrame, key: str, kind: str, offset: int | None = None,
                   name: str = "name", population: str | None = None) -> DataFrame:
     """A vertex table of one kind: ``(id, kind, name, population)``, rows as stored."""
     offset = KIND_OFFSETS[kind] if offset is None else offset
     pop = F.col(population).cast("long") if population else F.lit(None).cast("long")
-    return table.select(
+    return table.where(_keys_in_span(key, kind)).select(
         namespace_ids(key, offset, what=f"{kind} id").alias("id"),
         F.lit(kind).alias("kind"),
         F.col(name).cast("string").alias("name"),
@@ -42,7 +47,7 @@ def load_links(table: DataFrame, table_name: str, src_key: str, src_kind: str,
                dst_key: str, dst_kind: str, weight: int = 1) -> LinkLoad:
     """Link rows as weighted edges with namespaced ends; NULL ends are quarantined."""
     has_null = F.col(src_key).isNull() | F.col(dst_key).isNull()
-    edges = table.where(~has_null).select(
+    edges = table.where(~has_null).where(_keys_in_span(src_key, src_kind) & _keys_in_span(dst_key, dst_kind)).select(
         namespace_ids(src_key, KIND_OFFSETS[src_kind], what=f"{src_kind} id").alias("src"),
         namespace_ids(dst_key, KIND_OFFSETS[dst_kind], what=f"{dst_kind} id").alias("dst"),
         F.lit(weight).cast("long").alias("weight"),

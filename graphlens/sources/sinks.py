@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphlens.operators.ordering import number_rows
-from graphlens.session import list_dirs, path_exists
+from graphlens.operators.iteration import written
+from graphlens.session import list_dirs, path_exists, run_dir
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Write a table and return it read back from storage."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    """Write a new table and return it read back from storage; an existing one is never replaced."""
+    df.write.format(fmt).save(path)
     return df.sparkSession.read.format(fmt).load(path)
 
 
@@ -48,7 +49,8 @@ def viewer_edges(edges: DataFrame, order: list[Column] | None = None, path: str
     order = list(order or [])
     key = [F.col("src"), F.col("dst")] + order + [F.col(c) for c in edges.columns]
     numbered = number_rows(edges, key, name="_g", path=path)
-    first = numbered.groupBy("src", "dst").agg(F.min("_g").alias("_first"))
+    # a written side lets adaptive execution split the join at a route with very many edges
+    first = written(numbered.groupBy("src", "dst").agg(F.min("_g").alias("_first")), run_dir(edges.sparkSession, "route_starts"))
     n = F.col("_g") - F.col("_first") + 1
     return numbered.join(first, ["src", "dst"]).select(
         F.concat_ws("-", F.col("src").cast("string"), F.col("dst").cast("string"), n.cast("string")).alias("edge_id"),
@@ -62,8 +64,8 @@ def indexed_edges(edges: DataFrame, order: list[Column] | None = None, path: str
 
 
 def write_report(lines: DataFrame, path: str) -> None:
-    """Write one text line per row of a one-column frame."""
-    lines.write.mode("overwrite").text(path)
+    """Write one text line per row of a one-column frame to a new folder."""
+    lines.write.text(path)
 
 
 # ---------------------------------------------------------------- upserts

@@ -12,10 +12,11 @@ from graphlens.session import hadoop_fs, list_dirs, path_exists
 _BATCH = "batch="
 
 
-def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1,
+def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1000,
                    with_position: bool = False) -> DataFrame:
     """Read Parquet files as a stream: a folder of files, or one file.
 
+    A micro-batch takes up to ``max_files_per_trigger`` whole files.
     ``with_position`` adds ``_file`` and ``_row`` (the row's index within its
     file), which fix the arrival order inside a file.
     """

@@ -9,7 +9,8 @@ from graphlens.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    session = build_session("local[8]", app_name="graphlens-tests", checkpoint_dir=work + "/checkpoints")
+    session = build_session("local[8]", app_name="graphlens-tests", checkpoint_dir=work + "/checkpoints",
+                            shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
