@@ -29,9 +29,9 @@ def traits(raw: bytes) -> list[float]:
             np.log1p(len(raw) / many), float(raw.rstrip().endswith((b".", b"!", b"?")))]
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, features: Callable[[str], object], kind: str,
-                    rows: int = SAMPLE_ROWS) -> tuple[list[int], list]:
-    """Labels and features of at most ``rows`` labelled documents, the same ones on each run.
+def labelled_rows(docs: DataFrame, labels: DataFrame, label: str, features: Callable[[str], object], kind: str,
+                  rows: int = SAMPLE_ROWS) -> DataFrame:
+    """``label, features`` of at most ``rows`` labelled documents, the same ones on each run.
 
     Rows are picked by a hash of their id.  ``features`` runs in the tasks;
     ``kind`` is its SQL type.  Labels or ids that are null are left out.
@@ -42,6 +42,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, features: Ca
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for df in frames:
             yield pd.DataFrame({"label": df["label"], "features": [features(t or "") for t in df["text"]]})
-    found = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("label", "text")
-             .mapInPandas(run, f"label int, features {kind}").toPandas())
+    return (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("label", "text")
+            .mapInPandas(run, f"label int, features {kind}"))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, features: Callable[[str], object], kind: str,
+                    rows: int = SAMPLE_ROWS) -> tuple[list[int], list]:
+    """The labels and features of ``labelled_rows``, for features of a few numbers each."""
+    found = labelled_rows(docs, labels, label, features, kind, rows).toPandas()
     return found["label"].tolist(), found["features"].tolist()

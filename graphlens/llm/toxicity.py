@@ -23,7 +23,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphlens.llm.text_traits import labelled_sample
+from graphlens.llm.text_traits import labelled_rows
+from graphlens.operators.iteration import written
+from graphlens.session import run_dir
 
 MARKS = ".,;:!?\"'()[]#*$%&|<>"
 STEM = 4
@@ -54,30 +56,31 @@ class SeverityModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - scores[:, None], -500, 500)))
 
 
-def telling_features(features: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+def telling_features(sample: DataFrame) -> np.ndarray:
     """Features that are much more frequent in toxic texts than in others, in ascending order.
 
-    ``toxic`` says for each feature whether its text is toxic, ``share`` how
-    many of the texts are.
+    ``sample`` has a label and the features of each text.  They are counted
+    in Spark, and only the ``FEATURES`` most telling ones come back.
     """
-    names, which = np.unique(features, return_inverse=True)
-    bad = np.bincount(which[toxic], minlength=len(names))
-    good = np.bincount(which[~toxic], minlength=len(names))
-    ratio = np.log((bad + 0.5) / (good + 0.5) * (1 - share) / share)
-    ratio[(bad < LEAST_TEXTS) | (ratio <= 2)] = -np.inf
-    best = np.argsort(-ratio, kind="stable")[:FEATURES]
-    return np.sort(names[best[np.isfinite(ratio[best])]])
+    is_toxic = F.col("label") == 1
+    texts = sample.agg(F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("others")).first()
+    if not texts.toxic or not texts.others:
+        raise ValueError("toxic and other texts are both needed")
+    counted = sample.select("label", F.explode("features").alias("feature")).groupBy("feature").agg(
+        F.count_if(is_toxic).alias("bad"), F.count_if(~is_toxic).alias("good"))
+    ratio = F.log((F.col("bad") + 0.5) / (F.col("good") + 0.5) * (texts.others / texts.toxic))
+    best = counted.where(F.col("bad") >= LEAST_TEXTS).select("feature", ratio.alias("ratio")).where("ratio > 2")
+    return np.sort(np.array([r.feature for r in best.orderBy(F.desc("ratio"), "feature").limit(FEATURES).collect()], np.int64))
+
 
+def fit_severity(texts: list[np.ndarray], toxic: list[int], telling: np.ndarray, steps: int = 400, rate: float = 0.05) -> SeverityModel:
+    """Fit weights and thresholds by Adam steps on the likelihood of the grades.
 
-def fit_severity(texts: list[np.ndarray], toxic: list[int], steps: int = 400, rate: float = 0.05) -> SeverityModel:
-    """Fit weights and thresholds by Adam steps on the likelihood of the grades."""
+    ``texts`` holds for each text those of its features that are in ``telling``.
+    """
     y = np.asarray(toxic) == 1
-    if y.all() or not y.any():
-        raise ValueError("toxic and other texts are both needed")
-    features, row = np.concatenate(texts).astype(np.int64), np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    telling = telling_features(features, y[row], y.mean())
-    known = np.isin(features, telling)
-    row, col = row[known], np.searchsorted(telling, features[known])
+    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    col = np.searchsorted(telling, np.concatenate(texts).astype(np.int64))
     told = np.bincount(row, minlength=len(texts))
     cuts = np.quantile(told[y], [(k + 1) / GRADES for k in range(GRADES - 1)])
     grade = np.where(y, 1 + np.searchsorted(cuts, told, side="left"), 0)
@@ -105,8 +108,15 @@ def fit_severity(texts: list[np.ndarray], toxic: list[int], steps: int = 400, ra
 
 
 def fit_on_documents(docs: DataFrame, labels: DataFrame) -> SeverityModel:
-    toxic, texts = labelled_sample(docs, labels, "toxic", text_features, "array<long>")
-    return fit_severity(texts, toxic)
+    """Fit on a sample of labelled documents; the driver receives only their telling features."""
+    sample = written(labelled_rows(docs, labels, "toxic", text_features, "array<long>"), run_dir(docs.sparkSession, "toxicity_sample"))
+    telling = telling_features(sample)
+
+    def told(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for df in frames:
+            yield df.assign(features=[f[np.isin(f, telling)] for f in df["features"]])
+    known = sample.mapInPandas(told, sample.schema).toPandas()
+    return fit_severity(known["features"].tolist(), known["label"].tolist(), telling)
 
 
 def severity(model: SeverityModel) -> Callable[[Column], Column]:
