@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage reads what the one before it wrote.  The first four return the
-columns of ``documents``; the last returns the places of all pieces in
-sequences.
+columns of ``documents``; the last returns the token ids of all pieces and
+their places in sequences.
 """
 
 from __future__ import annotations

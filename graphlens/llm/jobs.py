@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import zlib
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,8 +49,11 @@ def token_ids(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
-    """Places of all documents in training sequences of 1024 tokens."""
-    return packed(read_table(spark, tables, "documents"), vocabulary())
+    """Places of all documents in training sequences of 1024 tokens, with a checksum of the token ids."""
+    def checksum(ids: pd.Series) -> pd.Series:
+        return pd.Series([zlib.crc32(x.astype("<u4").tobytes()) for x in ids], dtype="int64")
+    pieces = packed(read_table(spark, tables, "documents"), vocabulary())
+    return pieces.select("doc_id", "piece", "start", "length", F.pandas_udf(checksum, "long")("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,7 +12,6 @@ its length.
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
@@ -31,7 +30,10 @@ from graphlens.session import run_dir
 #: A pattern: runs of (length, repeats) in a sequence, and in how many sequences it is used.
 Pattern = tuple[tuple[tuple[int, int], ...], int]
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
+PIECES = "doc_id long, piece int, start long, length long, ids array<int>, task int, nth long"
+
+#: Pieces that a task hands over at once, so that few token ids wait in its memory.
+FRAME_ROWS = 1000
 
 
 def _tokenizer(rank_lines: list[bytes], pattern: str) -> Callable[[str], np.ndarray]:
@@ -49,18 +51,24 @@ def _pieces(docs: DataFrame, rank_lines: list[bytes], pattern: str, end_id: int,
     """A row for each piece, with its number among the task's pieces of one length."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         token_ids = _tokenizer(rank_lines, pattern)
-        task, seen, end = TaskContext.get().partitionId(), [0] * (size + 1), np.uint32(end_id).tobytes()
+        task, seen, end = TaskContext.get().partitionId(), [0] * (size + 1), np.int32(end_id)
+
+        def frame(rows: list[tuple]) -> pd.DataFrame:
+            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids", "task", "nth"])
+            return out.assign(doc_id=out["doc_id"].astype("Int64"))
         for df in frames:
             rows = []
             for doc_id, text in zip(df["doc_id"].tolist(), df["text"]):
-                ids = token_ids(text or "").astype("<u4").tobytes() + end
-                n = len(ids) // 4
+                ids = np.append(token_ids(text or "").astype(np.int32), end)
+                n = len(ids)
                 cuts = [0, *range(n % size or size, n + 1, size)]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    rows.append((doc_id, k, a, b - a, zlib.crc32(ids[4 * a:4 * b]), task, seen[b - a]))
+                    rows.append((doc_id, k, a, b - a, ids[a:b], task, seen[b - a]))
                     seen[b - a] += 1
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth"])
-            yield out.assign(doc_id=out["doc_id"].astype("Int64"))
+                if len(rows) >= FRAME_ROWS:
+                    yield frame(rows)
+                    rows = []
+            yield frame(rows)
     return docs.select("doc_id", "text").mapInPandas(run, PIECES)
 
 
@@ -136,7 +144,9 @@ def _places(plan: list[Pattern]) -> pd.DataFrame:
 
 
 def packed(docs: DataFrame, rank_lines: list[bytes], pattern: str = SPLIT_PATTERN, end_id: int = 2, size: int = 1024) -> DataFrame:
-    """One row for each piece: its place in its document and its place in a sequence.
+    """One row for each piece: its token ids, its place in its document and its place in a sequence.
+
+    A training sequence is the ``ids`` of the pieces with one ``sequence_id``, in the order of ``offset``.
 
     ``rank_lines`` and ``pattern`` describe a byte-level BPE tokenizer.  Each
     document is followed by ``end_id``; a null or empty text is that one token.
@@ -158,13 +168,11 @@ def packed(docs: DataFrame, rank_lines: list[bytes], pattern: str = SPLIT_PATTER
     key = ((places["length"].to_numpy() << 48) | places["first"].to_numpy()).astype(np.int64)
     first, sequence, offset = (places[c].to_numpy(np.int64) for c in ("first", "sequence", "offset"))
 
-    def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for df in frames:
-            number = (df["nth"] + df["earlier"]).to_numpy(np.int64)
-            at = np.searchsorted(key, (df["length"].to_numpy(np.int64) << 48) | number, side="right") - 1
-            out = df[["doc_id", "piece", "start", "length", "ids_crc32"]]
-            yield out.assign(doc_id=out["doc_id"].astype("Int64"), sequence_id=sequence[at] + number - first[at], offset=offset[at])
+    def place(lengths: pd.Series, numbers: pd.Series) -> pd.DataFrame:
+        number = numbers.to_numpy(np.int64)
+        at = np.searchsorted(key, (lengths.to_numpy(np.int64) << 48) | number, side="right") - 1
+        return pd.DataFrame({"sequence_id": sequence[at] + number - first[at], "offset": offset[at]})
 
     numbered = pieces.join(broadcast_if_small(counts.drop("n")), ["task", "length"])
-    return numbered.mapInPandas(
-        place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    placed = F.pandas_udf(place, "sequence_id long, offset long")("length", F.col("nth") + F.col("earlier"))
+    return numbered.withColumn("placed", placed).select("doc_id", "piece", "start", "length", "ids", "placed.*")
