@@ -31,7 +31,7 @@ from graphlens.session import run_dir
 #: Words of the shortest passage that is removed wherever it stands.
 LEAST_WORDS = 25
 #: Words of the shortest whole line that is removed; shorter ones recur by chance.
-LEAST_LINE_WORDS = LEAST_WORDS
+LEAST_LINE_WORDS = 3
 #: Runs of words that a task hands over at once.
 BLOCK_RUNS = 200_000
 
