@@ -15,7 +15,9 @@ from graphlens.llm.exact_dedup import exact_copies
 from graphlens.llm.jaccard_join import similar_documents
 from graphlens.llm.repeated_passages import repeated_passages
 from graphlens.llm.sequence_packing import packed
+from graphlens.llm.source_mix import mixed
 from graphlens.llm.url_filter import Rule, judge_urls
+from graphlens.llm.whitening import fit_whitening, whiten
 from graphlens.sources.tables import read_table
 
 #: Hosts and paths whose pages are kept out or let in.
@@ -101,3 +103,22 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 def passages_to_remove(spark: SparkSession, tables: str) -> DataFrame:
     """Passages that an earlier document has already, with their offsets and where they stay."""
     return repeated_passages(read_table(spark, tables, "documents")).drop("place")
+
+
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each document go into a mix that holds each source at its target weight."""
+    found = mixed(read_table(spark, tables, "documents"))
+    return found.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The embeddings along their 16 largest principal components, each scaled to unit variance: one row for each value."""
+    vectors = read_table(spark, tables, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(vectors.select("embedding"))
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    values = vectors.select("vec_id", whiten(model)("embedding").alias("found")).where("found is not null").select(
+        "vec_id", "found.deviation", F.posexplode("found.whitened").alias("place", "whitened"))
+    explained = F.element_at(F.array(*map(F.lit, model.explained.tolist())), F.col("place") + 1)
+    return values.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                         explained.alias("explained"), F.lit(model.identity_error).alias("identity_error"))
