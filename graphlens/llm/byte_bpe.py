@@ -24,9 +24,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 NONE = np.int64(2**62)
 #: Longest piece, in bytes, that goes into a matrix.
 MATRIX_WIDTH = 256
-#: Rows of a matrix, and chunks of text that a task remembers, at most.
+#: Rows of a matrix, and bytes of text and ids that a task remembers, at most.
 MATRIX_ROWS = 20_000
-KNOWN_CHUNKS = 800_000
+KNOWN_BYTES = 100_000_000
+#: What Python needs to remember a chunk of text, besides its letters and ids.
+CHUNK_OVERHEAD = 200
 
 _SPACES_MEET = re.compile(r"\s (?!\S)")
 _BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
@@ -51,13 +53,17 @@ class WordMemory:
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
         self.encode = encode
         self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
-        if len(self.known) > KNOWN_CHUNKS:
+        if self.held > KNOWN_BYTES:
             self.known.clear()
+            self.held = 0
         rows = [word_keys(t or "") for t in texts]
         new = list(set().union(*rows) - self.known.keys())
-        self.known.update(zip(new, self.encode([k[1:] if k[:1] == " " else " " + k for k in new])))
+        ids = list(self.encode([k[1:] if k[:1] == " " else " " + k for k in new]))
+        self.known.update(zip(new, ids))
+        self.held += sum(map(len, new)) + sum(map(len, ids)) + CHUNK_OVERHEAD * len(new)
         return [b"".join(map(self.known.__getitem__, row)) for row in rows]
 
 
@@ -102,6 +108,26 @@ def read_ranks(lines: list[bytes]) -> dict[bytes, int]:
     return {base64.b64decode(a): int(b) for a, b in (x.split() for x in lines if x.strip())}
 
 
+class TokenBytes:
+    """Decoder: the bytes of every token in one row."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = dict(sorted((r, t) for t, r in ranks.items()))
+        self.lengths = np.zeros(max(tokens) + 1, np.int64)
+        self.lengths[list(tokens)] = [len(t) for t in tokens.values()]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.flat = np.frombuffer(b"".join(tokens.values()), np.uint8)
+
+    def decode(self, ids: np.ndarray, at_once: int = 1_000_000) -> bytes:
+        """The bytes of a sequence of token ids."""
+        out = []
+        for i in range(0, len(ids), at_once):
+            part = ids[i:i + at_once]
+            n = self.lengths[part]
+            out.append(self.flat[np.repeat(self.starts[part] - (np.cumsum(n) - n), n) + np.arange(n.sum())].tobytes())
+        return b"".join(out)
+
+
 class ByteBpe:
     """Encoder and decoder for one file of ranks."""
 
@@ -112,11 +138,7 @@ class ByteBpe:
                  if t[:i] in self.ranks and t[i:] in self.ranks]
         self.pairs = PairTable(*np.array(pairs, np.int64).reshape(-1, 3).T)
         self.of_byte = np.array([self.ranks.get(bytes([i]), -1) for i in range(256)], np.int64)
-        tokens = dict(sorted((r, t) for t, r in self.ranks.items()))
-        self.lengths = np.zeros(max(tokens) + 1, np.int64)
-        self.lengths[list(tokens)] = [len(t) for t in tokens.values()]
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.flat = np.frombuffer(b"".join(tokens.values()), np.uint8)
+        self.decode = TokenBytes(self.ranks).decode
         self.memory = WordMemory(self._chunks)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
@@ -128,15 +150,6 @@ class ByteBpe:
         ids = self._pieces(list({p for row in pieces for p in row}))
         return [b"".join([ids[p] for p in row]) for row in pieces]
 
-    def decode(self, ids: np.ndarray, at_once: int = 1_000_000) -> bytes:
-        """The bytes of a sequence of token ids."""
-        out = []
-        for i in range(0, len(ids), at_once):
-            part = ids[i:i + at_once]
-            n = self.lengths[part]
-            out.append(self.flat[np.repeat(self.starts[part] - (np.cumsum(n) - n), n) + np.arange(n.sum())].tobytes())
-        return b"".join(out)
-
     def _pieces(self, pieces: list[bytes]) -> dict[bytes, bytes]:
         """The ids of distinct pieces, as the bytes of 32-bit numbers."""
         found = {p: np.int32(self.ranks[p]).tobytes() for p in pieces if p in self.ranks}
@@ -207,9 +220,9 @@ def read_lines(path: str) -> list[bytes]:
         return f.read().splitlines()
 
 
-def _per_block(series: pd.Series, rows: int = 500) -> Iterator[pd.Series]:
-    for i in range(0, len(series), rows):
-        yield series.iloc[i:i + rows]
+def _blocks(texts: pd.Series, rows: int = 500) -> Iterator[list[str | None]]:
+    for i in range(0, len(texts), rows):
+        yield texts.iloc[i:i + rows].tolist()
 
 
 def encoder(rank_lines: list[bytes], pattern: str = SPLIT_PATTERN) -> Callable[[Column], Column]:
@@ -217,14 +230,27 @@ def encoder(rank_lines: list[bytes], pattern: str = SPLIT_PATTERN) -> Callable[[
     def encode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = ByteBpe(rank_lines, pattern)
         for texts in parts:
-            yield pd.Series([ids for block in _per_block(texts) for ids in bpe.encode(block.tolist())], dtype=object)
+            yield pd.Series([ids for block in _blocks(texts) for ids in bpe.encode(block)], dtype=object)
     return F.pandas_udf(encode, "array<int>")
 
 
 def decoder(rank_lines: list[bytes]) -> Callable[[Column], Column]:
     """A column function from arrays of token ids to bytes."""
     def decode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = ByteBpe(rank_lines)
+        tokens = TokenBytes(read_ranks(rank_lines))
         for rows in parts:
-            yield pd.Series([None if ids is None else bpe.decode(np.asarray(ids, np.int64)) for ids in rows], dtype=object)
+            yield pd.Series([None if ids is None else tokens.decode(np.asarray(ids, np.int64)) for ids in rows], dtype=object)
     return F.pandas_udf(decode, "binary")
+
+
+def round_trip(rank_lines: list[bytes], pattern: str = SPLIT_PATTERN) -> Callable[[Column], Column]:
+    """A column function from texts to token ids and the bytes these decode to, in one pass.
+
+    ``encoder`` and ``decoder`` in turn give the same with two Python workers in every task.
+    """
+    def encode(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = ByteBpe(rank_lines, pattern)
+        for texts in parts:
+            ids = [row for block in _blocks(texts) for row in bpe.encode(block)]
+            yield pd.DataFrame({"ids": ids, "decoded": [bpe.decode(row) for row in ids]}, columns=["ids", "decoded"])
+    return F.pandas_udf(encode, "ids array<int>, decoded binary")

@@ -5,12 +5,12 @@ from __future__ import annotations
 import os
 import zlib
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphlens.llm import line_quality, quality_rank, secret_scan, toxicity
-from graphlens.llm.byte_bpe import decoder, encoder, read_lines
+from graphlens.llm.byte_bpe import read_lines, round_trip
 from graphlens.llm.exact_dedup import exact_copies
 from graphlens.llm.jaccard_join import similar_documents
 from graphlens.llm.repeated_passages import repeated_passages
@@ -43,19 +43,19 @@ def vocabulary() -> list[bytes]:
 
 def token_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of the token ids of each document and of the bytes they decode to."""
-    ranks = vocabulary()
-    ids = read_table(spark, tables, "documents").select("doc_id", encoder(ranks)("text").alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
-                      F.sha2(decoder(ranks)("ids"), 256).alias("decoded_sha256"))
+    found = read_table(spark, tables, "documents").select("doc_id", round_trip(vocabulary())("text").alias("found")).select("doc_id", "found.*")
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Places of all documents in training sequences of 1024 tokens, with a checksum of the token ids."""
-    def checksum(ids: pd.Series) -> pd.Series:
-        return pd.Series([zlib.crc32(x.astype("<u4").tobytes()) for x in ids], dtype="int64")
+    def checksum(ids: pa.Array) -> pa.Array:
+        raw, ends = memoryview(ids.values.to_numpy().astype("<u4")).cast("B"), (ids.offsets.to_numpy() * 4).tolist()
+        return pa.array([zlib.crc32(raw[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
     pieces = packed(read_table(spark, tables, "documents"), vocabulary())
-    return pieces.select("doc_id", "piece", "start", "length", F.pandas_udf(checksum, "long")("ids").alias("ids_crc32"), "sequence_id", "offset")
+    return pieces.select("doc_id", "piece", "start", "length", F.arrow_udf(checksum, "long")("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
