@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -32,8 +33,8 @@ Pattern = tuple[tuple[tuple[int, int], ...], int]
 
 PIECES = "doc_id long, piece int, start long, length long, ids array<int>, task int, nth long"
 
-#: Pieces that a task hands over at once, so that few token ids wait in its memory.
-FRAME_ROWS = 1000
+#: Token ids that wait in a task's memory before it hands them over.
+TOKENS_HELD = 1_000_000
 
 
 def _tokenizer(rank_lines: list[bytes], pattern: str) -> Callable[[str], np.ndarray]:
@@ -49,27 +50,35 @@ def _tokenizer(rank_lines: list[bytes], pattern: str) -> Callable[[str], np.ndar
 
 def _pieces(docs: DataFrame, rank_lines: list[bytes], pattern: str, end_id: int, size: int) -> DataFrame:
     """A row for each piece, with its number among the task's pieces of one length."""
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token_ids = _tokenizer(rank_lines, pattern)
-        task, seen, end = TaskContext.get().partitionId(), [0] * (size + 1), np.int32(end_id)
-
-        def frame(rows: list[tuple]) -> pd.DataFrame:
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids", "task", "nth"])
-            return out.assign(doc_id=out["doc_id"].astype("Int64"))
-        for df in frames:
-            rows = []
-            for doc_id, text in zip(df["doc_id"].tolist(), df["text"]):
-                ids = np.append(token_ids(text or "").astype(np.int32), end)
-                n = len(ids)
-                cuts = [0, *range(n % size or size, n + 1, size)]
-                for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    rows.append((doc_id, k, a, b - a, ids[a:b], task, seen[b - a]))
-                    seen[b - a] += 1
-                if len(rows) >= FRAME_ROWS:
-                    yield frame(rows)
-                    rows = []
-            yield frame(rows)
-    return docs.select("doc_id", "text").mapInPandas(run, PIECES)
+        task, seen, end = TaskContext.get().partitionId(), [0] * (size + 1), np.array([end_id], np.int32)
+
+        def table(rows: list[tuple], ids: list[np.ndarray]) -> pa.RecordBatch:
+            doc_id, piece, start, length, nth = zip(*rows)
+            ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(doc_id, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()),
+                 pa.ListArray.from_arrays(ends, np.concatenate(ids)), pa.array([task] * len(rows), pa.int32()), pa.array(nth, pa.int64())],
+                ["doc_id", "piece", "start", "length", "ids", "task", "nth"])
+        for batch in batches:
+            rows, ids, waiting = [], [], 0
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found = token_ids(text.as_py() or "")
+                n = len(found) + 1
+                ids += [found.view(np.int32), end]  # ids are far below 2**31
+                waiting += n
+                cut = n % size or size
+                for k, start in enumerate((0, *range(cut, n, size))):
+                    length = size if k else cut
+                    rows.append((doc_id, k, start, length, seen[length]))
+                    seen[length] += 1
+                if waiting >= TOKENS_HELD:
+                    yield table(rows, ids)
+                    rows, ids, waiting = [], [], 0
+            if rows:
+                yield table(rows, ids)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECES)
 
 
 def exact_patterns(histogram: np.ndarray, size: int) -> np.ndarray:
