@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from graphlens.operators import components as cc
 from graphlens.operators import degrees as dg
 from graphlens.operators import triangles as tr
+from graphlens.operators.independent_set import independent_set
 from graphlens.operators.label_propagation import label_propagation
 from graphlens.operators.shortest_paths import shortest_paths
 from graphlens.plans.common import job_store, new_run, table
@@ -133,6 +134,11 @@ def clustering_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return tr.average_clustering(tr.clustering_coefficients(edges(spark, base_dir)))
 
 
+def independent_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Authors of whom no two have written together, and to whom no other author can be added."""
+    return independent_set(edges(spark, base_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 # Plain SQL statements of what several jobs return, over a view named
 # ``coauthor_lines``; tests compare the jobs with them.

@@ -15,16 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphlens.functions.ids import split_attribute
-from graphlens.functions.time import instant_to_ntz, ntz_micros
+from graphlens.functions.time import instant_to_ntz
 from graphlens.graph import Graph, bidirect_edges, reverse_edges
 from graphlens.operators import joins as jn
+from graphlens.operators.betweenness import betweenness
 from graphlens.operators.ordering import top_ranked
 from graphlens.operators.pagerank import page_rank
 from graphlens.operators.pregel import propagate
 from graphlens.operators.shortest_paths import bad_weight_edges, shortest_paths
 from graphlens.operators.sketches import distinct_per_group
+from graphlens.operators.spanning_forest import lightest_forest
+from graphlens.operators.strong_components import strong_components
+from graphlens.operators.timetable import fleet_needed
 from graphlens.plans.common import job_store, new_run, table
-from graphlens.sources.flights import FLIGHT_COLUMNS, build_flight_graph, reduce_airport_info
+from graphlens.sources.flights import FLIGHT_COLUMNS, build_flight_graph, reduce_airport_info, timed_flights
 from graphlens.sources.sinks import viewer_edges, write_report, write_table
 
 
@@ -36,11 +40,6 @@ def flight_graph(spark: SparkSession, base_dir: str) -> Graph:
     return build_flight_graph(table(spark, base_dir, "airport"), flight_table(spark, base_dir))
 
 
-# Microseconds: a minute, and from 1970 to the last moment of the year 9999.
-MINUTE = 60_000_000
-LAST_MOMENT = 253_402_300_799_999_999
-
-
 def side_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return reduce_airport_info(table(spark, base_dir, "airport_info"))
 
@@ -161,9 +160,7 @@ def earliest_arrivals(spark: SparkSession, base_dir: str, source: int = 1, start
     airport, flight = table(spark, base_dir, "airport"), flight_table(spark, base_dir)
     store = job_store(spark, "flight_earliest_arrival", [airport, flight], {"source": source, "start": start})
     begin = (datetime.fromisoformat(start) - datetime(1970, 1, 1)) // timedelta(microseconds=1)
-    timed = flight.select("src", "dst", "minutes", ntz_micros("dep_ts").alias("leaves"))
-    usable = timed.where((F.col("minutes") >= 0) & (F.col("minutes") <= F.floor((F.lit(LAST_MOMENT) - F.col("leaves")) / MINUTE)))
-    legs = usable.select("src", "dst", "leaves", (F.col("leaves") + F.col("minutes") * MINUTE).alias("lands"))
+    legs = timed_flights(flight).select("src", "dst", "leaves", "lands")
     arrivals = store.result(lambda: propagate(
         build_flight_graph(airport, flight).vertices, legs,
         initial_value=F.when(F.col("id") == F.lit(source), F.lit(begin)).cast("long"),
@@ -175,6 +172,28 @@ def earliest_arrivals(spark: SparkSession, base_dir: str, source: int = 1, start
     return arrivals.select("id", instant_to_ntz(F.timestamp_micros("value")).alias("arrival"))
 
 
+def return_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(id, component)``: airports between which one can fly there and back, with changes or without."""
+    g = flight_graph(spark, base_dir)
+    return strong_components(g.edges, g.vertices)
+
+
+def lightest_network(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The links of least total minutes that connect all airports which flights connect."""
+    return lightest_forest(usable_flights(spark, base_dir), "minutes")
+
+
+def transfer_load(spark: SparkSession, base_dir: str, sources: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+    """How much each airport serves as a place to change for travellers from ``sources``."""
+    g = _stored_flight_graph(spark, base_dir)
+    return betweenness(g.edges, g.vertices, list(sources))
+
+
+def aircraft_needed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many aircraft each airport needs before the first flight, and holds after the last; repeated rows are one flight."""
+    return fleet_needed(timed_flights(flight_table(spark, base_dir).distinct()), flight_graph(spark, base_dir).vertices)
+
+
 def ranks(spark: SparkSession, base_dir: str, tol: float = 0.001) -> DataFrame:
     airport, flight = table(spark, base_dir, "airport"), flight_table(spark, base_dir)
     g = build_flight_graph(airport, flight)

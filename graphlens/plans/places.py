@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphlens.functions.ids import ID_SPAN
+from graphlens.functions.text import tidied
 from graphlens.graph import one_row_per_id
 from graphlens.operators import components as cc
 from graphlens.operators import degrees as dg
@@ -20,6 +21,7 @@ from graphlens.operators import triangles as tr
 from graphlens.operators.label_propagation import label_propagation, neighbor_label_votes
 from graphlens.operators.ordering import number_rows, preview, top_ranked
 from graphlens.operators.pagerank import page_rank
+from graphlens.operators.patterns import find_pattern
 from graphlens.operators.shortest_paths import shortest_paths
 from graphlens.plans.common import job_store, new_run, table
 from graphlens.session import lasting_dir
@@ -58,6 +60,25 @@ def graph_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return _write_graph(place_graph(spark, base_dir), new_run(spark, "place_graph_build").path)
 
 
+def clean_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the graph with tidied vertex names and unchanged links; return the vertex table."""
+    pg = place_graph(spark, base_dir)
+    return _write_graph(PlaceGraph(pg.graph.map_vertices({"name": tidied("name")}), pg.quarantine), new_run(spark, "place_graph_clean_names").path)
+
+
+# A metro that lies in two countries on different continents.
+ON_TWO_CONTINENTS = ({"m": "metro", "c1": "country", "c2": "country", "k1": "continent", "k2": "continent"},
+                     [("m", "c1"), ("m", "c2"), ("c1", "k1"), ("c2", "k2")])
+
+
+def pattern_search(spark: SparkSession, base_dir: str, kinds: dict[str, str | None] | None = None,
+                   links: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Every spot of the graph that fits a pattern, by default metros on two continents."""
+    if kinds is None:
+        kinds, links = ON_TWO_CONTINENTS
+    return find_pattern(place_graph(spark, base_dir).graph, kinds, links or [])
+
+
 # Fields of the files that hold the place tables, in their order.
 FILE_FIELDS = {
     "metro": "metro_id bigint, name string, population bigint",

@@ -21,6 +21,7 @@ from graphlens.operators.cores import core_numbers
 from graphlens.operators.ordering import top_ranked
 from graphlens.operators.pagerank import normalize_ranks, page_rank
 from graphlens.operators.shortest_paths import shortest_paths
+from graphlens.operators.truss import truss_numbers
 from graphlens.operators.sketches import approx_distinct, approx_quantiles
 from graphlens.plans.common import job_store, new_run, table
 from graphlens.sources.sinks import indexed_edges, viewer_nodes, write_table
@@ -157,6 +158,13 @@ def core_depths(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.result(lambda: core_numbers(e, store=store))
 
 
+def truss_depths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(a, b, truss)``: how firmly each friendship sits in a circle of mutual friends."""
+    e = social_edges(spark, base_dir)
+    store = job_store(spark, "social_truss_numbers", [e])
+    return store.result(lambda: truss_numbers(e, store=store))
+
+
 # ---------------------------------------------------------------- paths
 def hop_paths(spark: SparkSession, base_dir: str, source: int = 0) -> DataFrame:
     e = social_edges(spark, base_dir)
