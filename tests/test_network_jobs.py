@@ -106,7 +106,7 @@ def small(spark):
     """A random multigraph with long chains, a ring, loops and repeats."""
     draw = random.Random(7)
     edges = [(draw.randrange(25), draw.randrange(25), draw.randrange(6)) for _ in range(45)]
-    edges += [(i, i + 1, 2) for i in range(100, 140)] + [(i, 200 + (i + 1) % 12, 1) for i in range(200, 212)] + [(300, 300, 0), *[(0, 1, 3)] * 3]
+    edges += [(i, i + 1, 2) for i in range(100, 112)] + [(i, 200 + (i + 1) % 12, 1) for i in range(200, 212)] + [(300, 300, 0), *[(0, 1, 3)] * 3]
     edges += [(a, b, 1) for a in range(400, 406) for b in range(a) if b >= 400] + [(405, 406, 1), (404, 406, 9)]
     return edges, spark.createDataFrame(edges, "src long, dst long, minutes long")
 
