@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import re
 import string
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,8 @@ _CODES[list(ALPHABET.encode())] = np.arange(len(ALPHABET))
 SAMPLE_DOCUMENTS = 2_000
 #: Log-likelihood ratio from which a token is a secret.
 LEAST_RATIO = 10.0
+#: The same for each of its characters, so that long names in an unusual language don't add up to one.
+LEAST_EACH = 1.3
 
 
 @dataclass
@@ -53,16 +57,34 @@ def _codes(token: str) -> np.ndarray:
     return np.concatenate([[len(ALPHABET)], _CODES[np.frombuffer(token.encode("ascii", "replace"), np.uint8)]])
 
 
-def fit_randomness(samples: Iterable[tuple[str, bool]]) -> RandomnessModel:
-    """Count character pairs in samples that are labelled random (true) or ordinary."""
-    counts = np.full((2, len(ALPHABET) + 1, len(ALPHABET) + 1), 0.5)
-    for token, is_random in samples:
+def pair_counts(tokens: Iterable[str]) -> np.ndarray:
+    """How often each character follows another one, or starts a token."""
+    counts = np.zeros((len(ALPHABET) + 1, len(ALPHABET) + 1), np.int64)
+    for token in tokens:
         codes = _codes(token)
-        np.add.at(counts[int(is_random)], (codes[:-1], codes[1:]), 1)
+        np.add.at(counts, (codes[:-1], codes[1:]), 1)
+    return counts
+
+
+def randomness_model(ordinary: np.ndarray, rare: np.ndarray) -> RandomnessModel:
+    """The model from the ``pair_counts`` of ordinary tokens and of random ones."""
+    counts = np.stack([ordinary, rare]) + 0.5
     chance = np.log(counts / counts.sum(2, keepdims=True))
     return RandomnessModel(chance[1] - chance[0])
 
 
+def fit_randomness(samples: Iterable[tuple[str, bool]]) -> RandomnessModel:
+    """Count character pairs in samples that are labelled random (true) or ordinary."""
+    samples = list(samples)
+    return randomness_model(*(pair_counts(t for t, is_random in samples if is_random == label) for label in (False, True)))
+
+
+def identifiers_of(word: str) -> list[str]:
+    """A word and names as programmers and shops build them from it, with capitals and numbers."""
+    h, name = zlib.crc32(word.encode()), word.capitalize()
+    return [word, f"{word}{name}{h % 10 ** (1 + h % 4)}", f"{word}{h % 3000}{word}_{h % 97}", f"{word}_{word}-{word}"]
+
+
 def random_samples(n: int = 6_000, seed: int = 11) -> list[tuple[str, bool]]:
     """Strings drawn from the alphabets that keys and digests are written in."""
     draw = np.random.default_rng(seed)
@@ -74,19 +96,28 @@ def random_samples(n: int = 6_000, seed: int = 11) -> list[tuple[str, bool]]:
 def fit_on_documents(docs: DataFrame, rows: int = SAMPLE_DOCUMENTS) -> RandomnessModel:
     """Train on generated random strings and on the longer words of a sample of documents.
 
-    Words with digits are left out of the ordinary samples, as they may be secrets.
+    Each distinct word counts once, with the ``identifiers_of`` it.  Words
+    with digits are left out, as they may be secrets.  Only
+    the counts of character pairs reach the driver.
     """
     if rows > BROADCAST_ROWS:
         raise ValueError(f"a sample has at most {BROADCAST_ROWS} documents")
     picked = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).distinct()
 
-    def words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for df in frames:
-            found = {w for t in df["text"] for w in re.findall(r"[A-Za-z_-]{6,}", t or "")}
-            yield pd.DataFrame({"word": sorted(found)[:20_000]})
-    sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text").mapInPandas(words, "word string")
-    ordinary = sample.distinct().orderBy(F.xxhash64("word")).limit(100_000).toPandas()["word"]
-    return fit_randomness([*random_samples(), *((w, False) for w in ordinary)])
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {w for t in batch.column(0).to_pylist() for w in re.findall(r"[A-Za-z_-]{6,}", t or "")}
+            yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["word"])
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = sum(pair_counts(i for w in b.column(0).to_pylist() for i in identifiers_of(w)) for b in batches)
+        where = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(where), pa.array(np.ravel(counts)[where])], ["pair", "n"])
+    sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text").mapInArrow(words, "word string").distinct()
+    ordinary = np.zeros((len(ALPHABET) + 1) ** 2, np.int64)
+    for r in sample.mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        ordinary[r.pair] = r.n
+    return randomness_model(ordinary.reshape(len(ALPHABET) + 1, -1), pair_counts(t for t, _ in random_samples()))
 
 
 def find_secrets(text: str | None, model: RandomnessModel | None = None) -> list[tuple[str, int, int]]:
@@ -102,7 +133,7 @@ def find_secrets(text: str | None, model: RandomnessModel | None = None) -> list
     if model:
         known = list(found)
         found += [("random", *m.span()) for m in TOKEN.finditer(text)
-                  if not any(a <= m.start() and m.end() <= b for _, a, b in known) and model(m[0]) >= LEAST_RATIO]
+                  if not any(a <= m.start() and m.end() <= b for _, a, b in known) and model(m[0]) >= max(LEAST_RATIO, LEAST_EACH * len(m[0]))]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
