@@ -131,11 +131,15 @@ def line_traits(text: str) -> list[list[float]]:
 
 
 def fit_on_documents(docs: DataFrame, labels: DataFrame) -> LineField:
-    """Fit the field on labelled documents: lines of good ones are content, of poor ones boilerplate."""
+    """Fit the field on labelled documents: lines of good ones are content, of poor ones boilerplate.
+
+    Without lines of both kinds every line counts as content, so the fixed rules alone decide.
+    """
     marks, lines = labelled_sample(docs, labels, "quality", line_traits, "array<array<double>>", SAMPLE_ROWS)
     used = [(m, [list(x) for x in s]) for m, s in zip(marks, lines) if len(s)]
     if not {0, 1} <= {m for m, _ in used}:
-        raise ValueError("documents of both labels are needed to tell content from boilerplate")
+        n = len(traits(b""))
+        return LineField(np.zeros(n + 1), np.zeros((2, 2)), np.zeros(n), np.ones(n))
     return fit_line_field([s for _, s in used], [m for m, _ in used])
 
 

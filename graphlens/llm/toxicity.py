@@ -60,12 +60,12 @@ def telling_features(sample: DataFrame) -> np.ndarray:
     """Features that are much more frequent in toxic texts than in others, in ascending order.
 
     ``sample`` has a label and the features of each text.  They are counted
-    in Spark, and only the ``FEATURES`` most telling ones come back.
+    in Spark, and only the ``FEATURES`` most telling ones come back: none if a label is missing.
     """
     is_toxic = F.col("label") == 1
     texts = sample.agg(F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("others")).first()
     if not texts.toxic or not texts.others:
-        raise ValueError("toxic and other texts are both needed")
+        return np.zeros(0, np.int64)
     counted = sample.select("label", F.explode("features").alias("feature")).groupBy("feature").agg(
         F.count_if(is_toxic).alias("bad"), F.count_if(~is_toxic).alias("good"))
     ratio = F.log((F.col("bad") + 0.5) / (F.col("good") + 0.5) * (texts.others / texts.toxic))
@@ -108,9 +108,14 @@ def fit_severity(texts: list[np.ndarray], toxic: list[int], telling: np.ndarray,
 
 
 def fit_on_documents(docs: DataFrame, labels: DataFrame) -> SeverityModel:
-    """Fit on a sample of labelled documents; the driver receives only their telling features."""
+    """Fit on a sample of labelled documents; the driver receives only their telling features.
+
+    Where nothing tells toxic texts from others, every text gets grade 0.
+    """
     sample = written(labelled_rows(docs, labels, "toxic", text_features, "array<long>"), run_dir(docs.sparkSession, "toxicity_sample"))
     telling = telling_features(sample)
+    if not len(telling):
+        return SeverityModel({}, np.full(GRADES, 500.0))
 
     def told(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for df in frames:
