@@ -8,6 +8,7 @@ secret, as is everything the fixed patterns find.
 
 from __future__ import annotations
 
+import builtins
 import re
 import string
 import zlib
@@ -39,8 +40,6 @@ _CODES[list(ALPHABET.encode())] = np.arange(len(ALPHABET))
 SAMPLE_DOCUMENTS = 2_000
 #: Log-likelihood ratio from which a token is a secret.
 LEAST_RATIO = 10.0
-#: The same for each of its characters, so that long names in an unusual language don't add up to one.
-LEAST_EACH = 1.3
 
 
 @dataclass
@@ -93,10 +92,15 @@ def random_samples(n: int = 6_000, seed: int = 11) -> list[tuple[str, bool]]:
     return [("".join(draw.choice(list(alphabets[i % 4]), draw.integers(20, 64))), True) for i in range(n)]
 
 
+def library_names() -> list[str]:
+    """Names that programmers gave to the functions and classes of well-known libraries."""
+    return sorted({n for library in (builtins, np, pd, pa, F) for n in dir(library) if len(n) >= 4})
+
+
 def fit_on_documents(docs: DataFrame, rows: int = SAMPLE_DOCUMENTS) -> RandomnessModel:
     """Train on generated random strings and on the longer words of a sample of documents.
 
-    Each distinct word counts once, with the ``identifiers_of`` it.  Words
+    Each distinct word, and each of the ``library_names``, counts once with the ``identifiers_of`` it.  Words
     with digits are left out, as they may be secrets.  Only
     the counts of character pairs reach the driver.
     """
@@ -114,9 +118,9 @@ def fit_on_documents(docs: DataFrame, rows: int = SAMPLE_DOCUMENTS) -> Randomnes
         where = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(where), pa.array(np.ravel(counts)[where])], ["pair", "n"])
     sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text").mapInArrow(words, "word string").distinct()
-    ordinary = np.zeros((len(ALPHABET) + 1) ** 2, np.int64)
+    ordinary = pair_counts(i for n in library_names() for i in identifiers_of(n)).ravel()
     for r in sample.mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
-        ordinary[r.pair] = r.n
+        ordinary[r.pair] += r.n
     return randomness_model(ordinary.reshape(len(ALPHABET) + 1, -1), pair_counts(t for t, _ in random_samples()))
 
 
@@ -133,7 +137,7 @@ def find_secrets(text: str | None, model: RandomnessModel | None = None) -> list
     if model:
         known = list(found)
         found += [("random", *m.span()) for m in TOKEN.finditer(text)
-                  if not any(a <= m.start() and m.end() <= b for _, a, b in known) and model(m[0]) >= max(LEAST_RATIO, LEAST_EACH * len(m[0]))]
+                  if not any(a <= m.start() and m.end() <= b for _, a, b in known) and model(m[0]) >= LEAST_RATIO]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
