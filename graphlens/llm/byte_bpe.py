@@ -15,8 +15,9 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -26,7 +27,7 @@ NONE = np.int64(2**62)
 MATRIX_WIDTH = 256
 #: Rows of a matrix, and bytes of text and ids that a task remembers, at most.
 MATRIX_ROWS = 20_000
-KNOWN_BYTES = 100_000_000
+KNOWN_BYTES = 60_000_000
 #: What Python needs to remember a chunk of text, besides its letters and ids.
 CHUNK_OVERHEAD = 200
 
@@ -243,14 +244,20 @@ def decoder(rank_lines: list[bytes]) -> Callable[[Column], Column]:
     return F.pandas_udf(decode, "binary")
 
 
-def round_trip(rank_lines: list[bytes], pattern: str = SPLIT_PATTERN) -> Callable[[Column], Column]:
-    """A column function from texts to token ids and the bytes these decode to, in one pass.
+def round_trip(docs: DataFrame, rank_lines: list[bytes], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``(doc_id, ids, decoded)``: the token ids of each text and the bytes they decode to, in one pass.
 
-    ``encoder`` and ``decoder`` in turn give the same with two Python workers in every task.
+    ``encoder`` and ``decoder`` in turn give the same with two Python workers in
+    every task.  Few texts at a time wait in memory here.  A null text counts as empty.
     """
-    def encode(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe(rank_lines, pattern)
-        for texts in parts:
-            ids = [row for block in _blocks(texts) for row in bpe.encode(block)]
-            yield pd.DataFrame({"ids": ids, "decoded": [bpe.decode(row) for row in ids]}, columns=["ids", "decoded"])
-    return F.pandas_udf(encode, "ids array<int>, decoded binary")
+        for batch in batches:
+            for i in range(0, batch.num_rows, 200):
+                part = batch.slice(i, 200)
+                ids = bpe.encode(part.column(1).to_pylist())
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.ListArray.from_arrays(ends, np.concatenate(ids)), pa.array([bpe.decode(row) for row in ids], pa.binary())],
+                    ["doc_id", "ids", "decoded"])
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")

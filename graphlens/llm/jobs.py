@@ -43,7 +43,7 @@ def vocabulary() -> list[bytes]:
 
 def token_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of the token ids of each document and of the bytes they decode to."""
-    found = read_table(spark, tables, "documents").select("doc_id", round_trip(vocabulary())("text").alias("found")).select("doc_id", "found.*")
+    found = round_trip(read_table(spark, tables, "documents"), vocabulary())
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
