@@ -25,9 +25,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 NONE = np.int64(2**62)
 #: Longest piece, in bytes, that goes into a matrix.
 MATRIX_WIDTH = 256
-#: Rows of a matrix, and bytes of text and ids that a task remembers, at most.
-MATRIX_ROWS = 20_000
-KNOWN_BYTES = 60_000_000
+#: Cells of a matrix, and bytes of text and ids that a task remembers, at most.
+MATRIX_CELLS = 200_000
+KNOWN_BYTES = 30_000_000
 #: What Python needs to remember a chunk of text, besides its letters and ids.
 CHUNK_OVERHEAD = 200
 
@@ -119,7 +119,7 @@ class TokenBytes:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.flat = np.frombuffer(b"".join(tokens.values()), np.uint8)
 
-    def decode(self, ids: np.ndarray, at_once: int = 1_000_000) -> bytes:
+    def decode(self, ids: np.ndarray, at_once: int = 50_000) -> bytes:
         """The bytes of a sequence of token ids."""
         out = []
         for i in range(0, len(ids), at_once):
@@ -163,7 +163,7 @@ class ByteBpe:
                 i += 1
                 continue
             j = i
-            while j < len(left) and len(left[j]) <= width and j < i + MATRIX_ROWS:
+            while j < len(left) and len(left[j]) <= width and (j + 1 - i) * width <= MATRIX_CELLS:
                 j += 1
             found |= zip(left[i:j], self._bucket(left[i:j], width))
             i = j
@@ -180,8 +180,11 @@ class ByteBpe:
             at = ranks.argmin(axis=1)
             lowest = ranks[np.arange(len(rows)), at]
             over = lowest == NONE
-            for r, row in zip(rows[over], ids[over]):
-                out[r] = row[row >= 0].astype(np.int32).tobytes()
+            done = ids[over]
+            held = done >= 0
+            ends, flat = (np.cumsum(held.sum(axis=1)) * 4).tolist(), done[held].astype(np.int32).tobytes()
+            for r, start, end in zip(rows[over].tolist(), [0, *ends], ends):
+                out[r] = flat[start:end]
             rows, ids, ranks, at, lowest = (x[~over] for x in (rows, ids, ranks, at, lowest))
             if not len(rows):
                 break
