@@ -5,13 +5,14 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphlens.operators.iteration import written
 from graphlens.session import run_dir
 
-#: Largest table, in rows, that is copied to every executor for a join.
-BROADCAST_ROWS = 1_000_000
+#: Largest table, in bytes as rows in memory, that is copied to every executor for a join.
+BROADCAST_BYTES = 64_000_000
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -58,9 +59,33 @@ def located(docs: DataFrame) -> DataFrame:
         return docs.sparkSession.read.parquet(path).select("*", *place)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table for broadcast when its counted rows allow it.
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_place``, a number of its own for each row, also for repeated ones.
+
+    It counts files and rows within them, and stays the same however often the result is read.
+    """
+    rows = located(docs)
+    files = rows.select("_file").distinct().coalesce(1).select("_file", F.monotonically_increasing_id().alias("_nth"))
+    files = written(files, run_dir(docs.sparkSession, "document_files"))
+    place = F.shiftleft("_nth", 40) + F.col("_row")
+    return rows.join(broadcast_if_small(files), "_file").select(*docs.columns, place.alias("_place"))
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    """About how much memory a row takes: 16 bytes, and 8 for each value or what it holds beyond that."""
+    size = F.lit(16 + 8 * len(df.columns)).cast("long")
+    for name, kind in df.dtypes:
+        if kind in ("string", "binary"):
+            size += F.coalesce(F.octet_length(name), F.lit(0))
+        elif kind.startswith("array"):
+            size += 32 * F.greatest(F.size(name), F.lit(0))
+    return size
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored table of plain values, or arrays of them, for broadcast when its measured size allows it.
 
     A larger table is returned as it is and joined by a shuffle.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    held = df.agg(F.sum(_row_bytes(df)).alias("bytes")).first()
+    return F.broadcast(df) if (held.bytes or 0) <= max_bytes else df

@@ -26,12 +26,14 @@ the result grows with the documents.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from graphlens.llm.documents import broadcast_if_small, scramble, window_hashes, word_hashes
+from graphlens.llm.documents import broadcast_if_small, numbered, scramble, window_hashes, word_hashes
 from graphlens.operators.components import connected_components
 from graphlens.operators.iteration import RoundStore, written
 from graphlens.session import run_dir
@@ -81,10 +83,17 @@ def part_tokens(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
+def _blocks(frames: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """Few texts at a time, so that little waits in memory."""
+    for df in frames:
+        for i in range(0, len(df), rows):
+            yield df.iloc[i:i + rows]
+
+
 def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``doc_id, n_shingles``, two hashes of the whole set, and its tokens."""
     def run(frames):
-        for df in frames:
+        for df in _blocks(frames):
             rows = []
             for text in df["text"]:
                 s = shingle_set(text, words)
@@ -98,7 +107,7 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 def _shingles(docs: DataFrame, words: int) -> DataFrame:
     def run(frames):
-        for df in frames:
+        for df in _blocks(frames):
             yield pd.DataFrame({"doc_id": df["doc_id"], "shingles": [shingle_set(t, words).view(np.int64) for t in df["text"]]})
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, shingles array<long>")
 
@@ -234,7 +243,18 @@ def _sketches_without_id(docs: DataFrame, words: int) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with the document of the smallest id of each group of similar ones."""
-    found = similar_documents(docs, words, percent)
-    dropped = written(found.where("component_id < doc_id").select("doc_id").distinct(), run_dir(docs.sparkSession, "jaccard_join_dropped"))
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of similar texts: that of the smallest id, nulls last.
+
+    Each row is judged by its own text, whether or not others share its id.
+    A row whose text has no words stays.
+    """
+    folder = run_dir(docs.sparkSession, "jaccard_join_dropped")
+    rows = numbered(docs)
+    found = similar_documents(rows.select(F.col("_place").alias("doc_id"), "text"), words, percent)
+    linked = written(found.where("component_id < doc_id").select(F.col("doc_id").alias("_place"), F.col("component_id").alias("group")), f"{folder}/linked")
+    members = linked.unionByName(linked.select(F.col("group").alias("_place"), "group").distinct())
+    members = written(rows.select("_place", "doc_id").join(broadcast_if_small(members), "_place"), f"{folder}/members")
+    stays = members.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_place"))["_place"].alias("stays"))
+    dropped = members.join(broadcast_if_small(written(stays, f"{folder}/stays")), "group").where("_place != stays").select("_place")
+    dropped = written(dropped, f"{folder}/rows")
+    return rows.join(broadcast_if_small(dropped), "_place", "left_anti").select(*docs.columns)

@@ -21,8 +21,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphlens.llm.documents import BROADCAST_ROWS
-
 ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ASSIGN_HINTS = ("passw", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -36,6 +34,8 @@ ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 _CODES = np.full(256, len(ALPHABET), np.int64)
 _CODES[list(ALPHABET.encode())] = np.arange(len(ALPHABET))
 
+#: Most documents that a sample may have.
+MOST_SAMPLED = 1_000_000
 #: Documents whose words train the model of ordinary tokens, at most.
 SAMPLE_DOCUMENTS = 2_000
 #: Log-likelihood ratio from which a token is a secret.
@@ -104,8 +104,8 @@ def fit_on_documents(docs: DataFrame, rows: int = SAMPLE_DOCUMENTS) -> Randomnes
     with digits are left out, as they may be secrets.  Only
     the counts of character pairs reach the driver.
     """
-    if rows > BROADCAST_ROWS:
-        raise ValueError(f"a sample has at most {BROADCAST_ROWS} documents")
+    if rows > MOST_SAMPLED:
+        raise ValueError(f"a sample has at most {MOST_SAMPLED} documents")
     picked = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).distinct()
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -93,6 +93,7 @@ def judge_urls(urls: DataFrame, rules: list[Rule], default: str = "allow", url:
                         F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
     key = F.concat(F.array_join(F.reverse(F.split("host", r"\.", -1)), "\0"), F.lit("\0"))
     keyed = keyed.withColumn("key", key)
+    rules = sorted(rules, key=Rule.rank)  # whatever a later pass finds wins over the passes before
     for i in range(0, len(rules), RULES_AT_ONCE):
         keyed = _swept(keyed, rules[i:i + RULES_AT_ONCE])
     return keyed.select("given.*", "host", "path", "rule", "verdict")
@@ -103,7 +104,6 @@ def _swept(keyed: DataFrame, rules: list[Rule]) -> DataFrame:
         sweep = Sweep(rules)
         for df in parts:
             found = [sweep.longest(*x) for x in zip(df["key"], df["host"], df["path"])]
-            better = [r is not None and (old is None or len(r.text) > len(old)) for r, old in zip(found, df["rule"])]
-            yield df.assign(rule=[r.text if b else old for r, b, old in zip(found, better, df["rule"])],
-                            verdict=[r.verdict if b else old for r, b, old in zip(found, better, df["verdict"])])
+            yield df.assign(rule=[r.text if r else old for r, old in zip(found, df["rule"])],
+                            verdict=[r.verdict if r else old for r, old in zip(found, df["verdict"])])
     return keyed.sortWithinPartitions("key").mapInPandas(run, keyed.schema)
