@@ -40,6 +40,8 @@ from graphlens.session import run_dir
 
 #: Shingles of all documents in a group, about, once a large group is dealt out.
 GROUP_SHINGLES = 1_000_000
+#: Tokens, the most common ones, whose holders are spread over all tasks while they are counted.
+COMMON_TOKENS = 10_000
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -115,12 +117,12 @@ def _shingles(docs: DataFrame, words: int) -> DataFrame:
 def linked_in_block(doc_ids: np.ndarray, is_member: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """A spanning set of the links from any of these documents to the members of a group."""
     sizes, n = np.array([len(s) for s in sets]), len(sets)
-    owner = np.repeat(np.arange(n), sizes)
-    _, column = np.unique(np.concatenate(sets), return_inverse=True)
-    held, members = column[is_member[owner]], owner[is_member[owner]]
-    by_column = np.argsort(held, kind="stable")
-    members = members[by_column]
-    at = np.searchsorted(held[by_column], np.arange(column.max() + 2))
+    owner = np.repeat(np.arange(n, dtype=np.int32), sizes)
+    column = pd.factorize(np.concatenate(sets))[0].astype(np.int32)
+    inside = is_member[owner]
+    held, members = column[inside], owner[inside]
+    members = members[np.argsort(held, kind="stable")]
+    at = np.concatenate([[0], np.cumsum(np.bincount(held, minlength=column.max() + 1))])
     ends = np.concatenate([[0], np.cumsum(sizes)])
     root = list(range(n))
 
@@ -153,7 +155,23 @@ def _open_groups(visits: DataFrame, percent: int) -> DataFrame:
     return visits.groupBy("group", "part").applyInPandas(run, "src long, dst long")
 
 
-def _groups(held: DataFrame, sketches: DataFrame, group_shingles: int) -> DataFrame:
+def _held_tokens(single: DataFrame, folder: str) -> DataFrame:
+    """``doc_id, token, n`` for each token that ``n`` > 1 documents hold.
+
+    The holders of most tokens meet in one task.  Those of the most common
+    tokens, found in one of 16 documents, may be a large part of all: they
+    are counted where they lie, and the counts are sent to them.
+    """
+    tokens = single.select("doc_id", F.explode("tokens").alias("token"))
+    sample = tokens.where(F.pmod(F.xxhash64("doc_id"), F.lit(16)) == 0).groupBy("token").agg(F.count("*").alias("n"))
+    common = written(sample.where("n > 1").orderBy(F.desc("n"), "token").limit(COMMON_TOKENS).select("token"), f"{folder}/common_tokens")
+    counts = tokens.join(F.broadcast(common), "token").groupBy("token").agg(F.count("*").alias("n"))
+    counts = written(counts, f"{folder}/common_counts")
+    others = tokens.join(F.broadcast(common), "token", "left_anti").withColumn("n", F.count("*").over(Window.partitionBy("token")))
+    return others.where("n > 1").select("doc_id", "token", "n").unionByName(tokens.join(F.broadcast(counts), "token").select("doc_id", "token", "n"))
+
+
+def _groups(held: DataFrame, sketches: DataFrame, group_shingles: int, folder: str) -> DataFrame:
     """``doc_id, n_shingles, group`` for each document with two tokens that others have as well.
 
     A document turns to its most common token, and from there to the most
@@ -162,6 +180,7 @@ def _groups(held: DataFrame, sketches: DataFrame, group_shingles: int) -> DataFr
     common = F.struct("n", "token")
     turned = held.groupBy("doc_id").agg(F.max(common).alias("first"), F.count("*").alias("held")).where("held > 1")
     onward = held.join(turned.select("doc_id", "first"), "doc_id").groupBy("token").agg(F.max("first").alias("leader"))
+    onward = written(onward, f"{folder}/leaders_of_tokens")  # one row a token, so that the join below can split a common one
     sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     led = (turned.select("doc_id", F.col("first.token").alias("token")).join(onward, "token")
            .select("doc_id", F.col("leader.token").alias("leader")).join(sizes, "doc_id"))
@@ -209,10 +228,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, group_
     single = (sketches.join(broadcast_if_small(repeated), ["set_a", "set_b"], "left_anti").select("doc_id", "tokens")
               .unionByName(firsts.dropDuplicates(["set_a", "set_b"]).select("doc_id", "tokens")))
 
-    tokens = single.select("doc_id", F.explode("tokens").alias("token"))
-    holders = F.count("*").over(Window.partitionBy("token"))
-    held = written(tokens.withColumn("n", holders).where("n > 1"), f"{folder}/held_tokens")
-    groups = written(_groups(held, sketches, group_shingles), f"{folder}/groups")
+    held = written(_held_tokens(single, folder), f"{folder}/held_tokens")
+    groups = written(_groups(held, sketches, group_shingles, folder), f"{folder}/groups")
 
     visits = written(_visits(held, groups, group_shingles, folder), f"{folder}/visits")
     visitors = written(visits.select("doc_id").distinct(), f"{folder}/visitors")
