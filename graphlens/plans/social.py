@@ -20,6 +20,7 @@ from graphlens.operators.label_propagation import (community_separation, communi
 from graphlens.operators.cores import core_numbers
 from graphlens.operators.ordering import top_ranked
 from graphlens.operators.pagerank import normalize_ranks, page_rank
+from graphlens.operators.reach import reach
 from graphlens.operators.shortest_paths import shortest_paths
 from graphlens.operators.truss import truss_numbers
 from graphlens.operators.sketches import approx_distinct, approx_quantiles
@@ -166,6 +167,13 @@ def truss_depths(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- paths
+def reach_by_steps(spark: SparkSession, base_dir: str, max_steps: int = 4) -> DataFrame:
+    """``(id, steps, estimate)``: about how many users each user reaches over 1, 2, ... friendships."""
+    e = social_edges(spark, base_dir)
+    store = job_store(spark, "social_reach", [e], {"max_steps": max_steps})
+    return store.result(lambda: reach(e, max_steps, store=store))
+
+
 def hop_paths(spark: SparkSession, base_dir: str, source: int = 0) -> DataFrame:
     e = social_edges(spark, base_dir)
     store = job_store(spark, "social_shortest_paths", [e], {"source": source})

@@ -14,6 +14,7 @@ from graphlens.graph import Graph
 from graphlens.operators.betweenness import betweenness
 from graphlens.operators.independent_set import independent_set
 from graphlens.operators.patterns import find_pattern
+from graphlens.operators.reach import reach as reach_counts
 from graphlens.operators.spanning_forest import lightest_forest
 from graphlens.operators.strong_components import strong_components
 from graphlens.operators.truss import truss_numbers
@@ -261,3 +262,46 @@ def test_vertex_ids_cannot_be_changed(spark):
     ids = spark.createDataFrame([(1, "　a \tb\x1f\x85")], "id long, name string")
     with pytest.raises(ValueError, match="ids"):
         Graph(ids, ids).map_vertices({"id": F.lit(2)})
+
+
+def users_within(pairs, max_steps):
+    """Exact number of vertices within each number of steps of each vertex."""
+    near = defaultdict(set)
+    for a, b in pairs:
+        near[a].add(b)
+        near[b].add(a)
+    bit = {v: 1 << i for i, v in enumerate(near)}  # sets of vertices as whole numbers
+    found, seen = {}, bit
+    for k in range(1, max_steps + 1):
+        wider = {}
+        for v, others in near.items():
+            wider[v] = seen[v]
+            for w in others:
+                wider[v] |= seen[w]
+        seen = wider
+        found |= {(v, k): s.bit_count() for v, s in seen.items()}
+    return found
+
+
+def assert_close_and_rising(df, exact):
+    rows = rows_of(df)
+    estimate = {(i, k): e for i, k, e in rows}
+    assert len(rows) == len(exact) and estimate.keys() == exact.keys()
+    assert all(abs(estimate[x] - n) <= 0.1 * n for x, n in exact.items())
+    assert all(e >= estimate.get((i, k - 1), 1) for (i, k), e in estimate.items())
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_social_reach(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    pairs = duck(d).execute("SELECT src, dst FROM social_edge").fetchall()
+    assert_close_and_rising(social.reach_by_steps(spark, d), users_within(pairs, 4))
+
+
+def test_reach_of_a_hub_a_chain_and_a_loner(spark):
+    pairs = [(0, i) for i in range(1, 20_001)] + [(i, i + 1) for i in range(30_000, 30_010)] + [(50_000, 50_000), (1, 0), (0, 1)]
+    df = reach_counts(spark.createDataFrame(pairs, "src long, dst long"), 2)
+    leaves = {(i, k): 2 if k == 1 else 20_001 for i in range(1, 20_001) for k in (1, 2)}
+    others = users_within(pairs[20_000:20_011], 2)
+    assert_close_and_rising(df, leaves | {(0, 1): 20_001, (0, 2): 20_001} | others)
+    assert reach_counts(spark.createDataFrame([], "src long, dst long"), 2).count() == 0
