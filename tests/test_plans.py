@@ -51,6 +51,13 @@ def test_neighbor_filter_reaches_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(src), EqualTo(src,0)]" in text
 
 
+def test_triangles_send_lists_of_neighbours_not_a_row_for_each_path(spark):
+    e = spark.createDataFrame([(i, j) for i in range(8) for j in range(i)], "src long, dst long")
+    found = triangle_count(e)
+    assert "array_intersect" in plan_text(found)
+    assert {r.triangles for r in found.collect()} == {21}
+
+
 def test_triangles_use_no_cross_join_even_when_small(spark):
     e = spark.createDataFrame([(1, 2), (2, 3), (3, 1)], "src bigint, dst bigint")
     text = plan_text(triangle_count(e))
