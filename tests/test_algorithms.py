@@ -123,3 +123,13 @@ def test_random_graphs_match_plain_python(spark, rows):
     sp = {r.id: (r.distance, r.path) for r in shortest_paths(we, src, weight="weight",
                                                              store=fresh_store(spark, "sp")).collect()}
     assert sp == bf.shortest_paths(rows, vertices, src, weight=True)
+
+
+def test_component_rounds_hold_links_between_centres_only(spark):
+    every_pair = [(a, b) for a in range(40) for b in range(a)]
+    # 100 and 101 meet at 103, whose lowest neighbour is 100 alone
+    edges = spark.createDataFrame(every_pair + [(103, 100), (103, 101), (101, 104), (200, 200), (None, 300), (None, None)], "src bigint, dst bigint")
+    store = fresh_store(spark, "cc")
+    found = {r.id: r.component for r in connected_components(edges, store=store).collect()}
+    assert found == dict.fromkeys(range(40), 0) | dict.fromkeys((100, 101, 103, 104), 100) | {200: 200, 300: 300, None: None}
+    assert [tuple(r) for r in store.load(0).collect()] == [(101, 100)]
