@@ -12,7 +12,7 @@ from graphlens.operators.iteration import RoundStore
 from graphlens.operators.label_propagation import label_propagation
 from graphlens.operators.pagerank import page_rank
 from graphlens.operators.shortest_paths import shortest_paths
-from graphlens.operators.triangles import clustering_coefficients, triangle_count
+from graphlens.operators.triangles import clustering_coefficients, triangle_count, triangles
 from graphlens.session import run_dir
 from tests import bruteforce as bf
 
@@ -133,3 +133,11 @@ def test_component_rounds_hold_links_between_centres_only(spark):
     found = {r.id: r.component for r in connected_components(edges, store=store).collect()}
     assert found == dict.fromkeys(range(40), 0) | dict.fromkeys((100, 101, 103, 104), 100) | {200: 200, 300: 300, None: None}
     assert [tuple(r) for r in store.load(0).collect()] == [(101, 100)]
+
+
+def test_triangle_lists_are_joined_once(spark):
+    # 0 knows everybody; 1 to 6 are a circle
+    edges = [(0, i) for i in range(1, 9)] + [(i, i % 6 + 1) for i in range(1, 7)] + [(2, 1), (3, 3)]
+    found = triangles(edge_frame(spark, edges))
+    assert sorted(tuple(sorted(t)) for t in found.collect()) == sorted((0, *sorted((i, i % 6 + 1))) for i in range(1, 7))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
