@@ -9,8 +9,10 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from graphlens.llm import jobs, secret_scan
@@ -115,3 +117,18 @@ def test_random_keys_and_ordinary_identifiers(spark):
     assert share([t for t, _ in secret_scan.random_samples(2000, seed=5)]) >= 0.95
     assert share([f"{a}{b.capitalize()}{c.capitalize()}{i}" for i, a in enumerate(words) for b in words for c in words]) < 0.01
     assert share([f"{a}_{b}_{i}x{i * 7}_{c}" for i, a in enumerate(words) for b in words for c in words]) < 0.01
+
+
+def test_stages_hand_few_texts_to_python_at_once(spark, monkeypatch):
+    def sizes(texts: pd.Series) -> pd.Series:
+        return pd.Series([str(len(texts))] * len(texts))
+
+    monkeypatch.setattr(secret_scan, "fit_on_documents", lambda docs: None)
+    monkeypatch.setattr(secret_scan, "without_secrets", lambda model: F.pandas_udf(sizes, "string"))
+    before = spark.conf.get(corpus_pipeline._ROWS_AT_ONCE)
+    try:
+        docs = spark.range(0, 2_000, 1, 1).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"))
+        at_once = {int(r.text) for r in corpus_pipeline.mask_secrets(spark, docs, "").collect()}
+    finally:
+        spark.conf.set(corpus_pipeline._ROWS_AT_ONCE, before)
+    assert at_once == {corpus_pipeline.TEXTS_AT_ONCE}
